@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcare.sources.schemas import PERSON_KEY, SCHEMAS
+from sparkcare.sources.schemas import CHANGE_TIMES, PERSON_KEY, SCHEMAS
 
 
 def table_path(location: str, name: str) -> str:
@@ -57,6 +57,13 @@ class Sources(Mapping):
             self._derived[name] = build()
         return self._derived[name]
 
+    def put(self, name: str, frame) -> None:
+        """Set a derived frame, e.g. one read back from a written table."""
+        self._derived[name] = frame
+
+    def has(self, name: str) -> bool:
+        return name in self._derived
+
     def with_frames(self, **frames: DataFrame) -> "Sources":
         """A copy with some tables replaced."""
         merged = {n: self[n] for n in self._frames}
@@ -77,6 +84,23 @@ class Sources(Mapping):
             frames[name] = self[name].join(keys, F.col(col) == F.col("_key"), "left_semi")
         return self.with_frames(**frames)
 
+    def as_of(self, moment) -> "Sources":
+        """The feeds as they stood just before ``moment``.
+
+        Rows created at or after it are left out, and later change times
+        are cleared (the change had not happened yet). Rows without a
+        creation time are kept. Used to replay an earlier run.
+        """
+        t = F.lit(moment)
+        frames = {}
+        for name, (_, times) in CHANGE_TIMES.items():
+            created, *changed = times
+            df = self[name].filter(F.col(created).isNull() | (F.col(created) < t))
+            for c in changed:
+                df = df.withColumn(c, F.when(F.col(c) < t, F.col(c)))
+            frames[name] = df
+        return self.with_frames(**frames)
+
 
 def load_sources(spark: SparkSession, location: str, names: Iterable[str] | None = None) -> Sources:
     """Open the source tables stored as ``<location>/<name>.parquet``."""

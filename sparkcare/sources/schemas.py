@@ -108,3 +108,17 @@ PERSON_KEY = {
     "lab_obs": "person_id",
     "monthly_snapshots": "person_id",
 }
+
+# Feeds whose rows record when they were created, changed or voided: the
+# feed's person key and its change-time columns (creation time first).
+CHANGE_TIMES = {
+    "encounter": ("patient_id", ["date_created", "date_changed"]),
+    "obs": ("person_id", ["date_created"]),
+    "hiv_summary": ("person_id", ["date_created"]),
+    "lab_obs": ("person_id", ["date_created", "max_date_created"]),
+    "person": ("person_id", ["date_created", "date_changed", "date_voided"]),
+    "person_name": ("person_id", ["date_created"]),
+    "person_attribute": ("person_id", ["date_created", "date_changed"]),
+    "patient_identifier": ("patient_id", ["date_created"]),
+    "patient_program": ("patient_id", ["date_created"]),
+}

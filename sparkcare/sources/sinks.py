@@ -118,11 +118,12 @@ class VersionedTable:
         return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
 
     def publish(self, df: DataFrame, started_at: dt.datetime, date_updated: dt.datetime | None,
-                batch_id: int | None = None, mode: str = "build") -> int:
+                batch_id: int | None = None, mode: str = "build", seconds: float | None = None) -> int:
         """Write ``df`` as the next version, then log it (the commit point)."""
         v = (self.current_version() or 0) + 1
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
-        seconds = (dt.datetime.now() - started_at).total_seconds()
+        if seconds is None:
+            seconds = (dt.datetime.now() - started_at).total_seconds()
         row = [(self.name, v, started_at, date_updated, float(seconds), batch_id, mode)]
         self.spark.createDataFrame(row, self.LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.log_path)
