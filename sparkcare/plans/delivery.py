@@ -52,8 +52,9 @@ def write_docket(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def _written_counts(spark, path: str, fmt: str, export: str) -> DataFrame:
-    reader = spark.read.format(fmt)
+def _written_counts(spark, path: str, fmt: str, export: str, schema: T.StructType) -> DataFrame:
+    """Rows per site as read back from the written folder (an empty folder reads as no rows)."""
+    reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path).groupBy(F.col(SITE).cast("int").alias(SITE)).agg(F.count(F.lit(1)).alias("rows")) \
@@ -89,7 +90,7 @@ def site_docket_delivery(src: Sources, cfg: ReportConfig, out: str, sites: Itera
             df = df.limit(0)
         path = os.path.join(out, name)
         write_docket(df, path, fmt)
-        counts.append(_written_counts(spark, path, fmt, name))
+        counts.append(_written_counts(spark, path, fmt, name, _site_column(df).schema))
     result = spark.createDataFrame([], SUMMARY_SCHEMA)
     for c in counts:
         result = result.unionByName(c)
