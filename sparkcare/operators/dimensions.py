@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Dimension frames already built, keyed by the input frame; the input is
+# held too, so its id is not reused while the entry lives.
+_BUILT: dict[tuple[str, int], tuple[DataFrame, DataFrame]] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
@@ -22,28 +26,38 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _once(kind: str, source: DataFrame, build) -> DataFrame:
+    """Build a dimension from ``source`` once; later calls reuse it (and its size check)."""
+    key = (kind, id(source))
+    hit = _BUILT.get(key)
+    if hit is None or hit[0] is not source:
+        hit = (source, build())
+        _BUILT[key] = hit
+    return hit[1]
+
+
 def site_map(locations: DataFrame) -> DataFrame:
     """location_id -> mfl_code (site code), facility_name, state_province (county)."""
-    return bounded_broadcast(
+    return _once("site_map", locations, lambda: bounded_broadcast(
         locations.select("location_id", "mfl_code", "facility_name", "state_province")
         .dropDuplicates(["location_id"])
-    )
+    ))
 
 
 def mapped_sites(locations: DataFrame) -> DataFrame:
     """Locations that have a site code, as (location_id, SiteCode, FacilityName)."""
-    return bounded_broadcast(
+    return _once("mapped_sites", locations, lambda: bounded_broadcast(
         locations.filter(F.col("mfl_code").isNotNull())
         .select("location_id", F.col("mfl_code").alias("SiteCode"),
                 F.col("facility_name").alias("FacilityName"))
         .dropDuplicates(["location_id"])
-    )
+    ))
 
 
 def concept_names(concepts: DataFrame) -> DataFrame:
     """concept_id -> its preferred, non-voided name (the smallest if several)."""
-    return bounded_broadcast(
+    return _once("concept_names", concepts, lambda: bounded_broadcast(
         concepts.filter((F.col("locale_preferred") == 1) & (F.col("voided") == 0))
         .groupBy("concept_id")
         .agg(F.min("name").alias("concept_name"))
-    )
+    ))

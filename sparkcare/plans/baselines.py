@@ -16,7 +16,7 @@ from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import UNKNOWN_DATE, round_int
 from sparkcare.operators.aggregates import top_per_key
 from sparkcare.operators.obs import unpack_obs
-from sparkcare.plans.patients import patients_extract
+from sparkcare.plans.patients import patient_header, patients_extract
 from sparkcare.sources.loader import Sources
 from sparkcare.sources.sinks import conform
 
@@ -97,7 +97,7 @@ def _aggregates(kinds: dict[str, tuple[str, str]]) -> list[Column]:
 
 def _baseline_table(src: Sources, cfg: ReportConfig, measures: dict[int, str],
                     kinds: dict[str, tuple[str, str]]) -> DataFrame:
-    pe = patients_extract(src, cfg).select("PatientPK", "SiteCode", "PatientID", "FacilityName")
+    pe = patient_header(src, cfg)
     anchored = pe.join(anchors(src), pe["PatientPK"] == F.col("person_id"), "inner").drop("person_id")
     r = readings(src, measures)
     joined = r.join(anchored.select("PatientPK", "anchor"), r["person_id"] == F.col("PatientPK"), "inner")

@@ -191,7 +191,7 @@ LAB_TESTS = [(856, "VL"), (730, "CD4 %"), (5497, "CD4 Count")]
 def labs_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Every viral load and CD4 result of patients in the patient extract."""
     obs = src["obs"].filter((F.col("voided") == 0) & F.col("concept_id").isin([c for c, _ in LAB_TESTS]))
-    pe = patients_extract(src, cfg).select("PatientPK", "PatientID", "SiteCode", "FacilityName")
+    pe = patient_header(src, cfg)
     rows = obs.join(pe, obs["person_id"] == pe["PatientPK"], "inner")
     out = rows.select(
         "PatientPK", "SiteCode", "PatientID", F.lit(cfg.emr).alias("Emr"), F.lit(cfg.project).alias("Project"),

@@ -36,7 +36,7 @@ def assessments(src: Sources, cfg: ReportConfig, since: dt.date = DEFAULT_SINCE)
     enc = src["encounter"].filter(
         (F.col("voided") == 0) & (F.col("encounter_type") == COVID_ASSESSMENT)
         & (F.col("encounter_datetime") >= F.lit(since).cast("timestamp_ntz")))
-    header = patient_header(src, cfg)
+    header = patient_header(src, cfg).select("PatientPK", "PatientID")
     sites = site_map(src["locations"]).select("location_id", F.col("mfl_code").alias("SiteCode"),
                                               F.col("facility_name").alias("FacilityName"))
     return (

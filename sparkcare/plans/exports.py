@@ -100,7 +100,7 @@ PATIENT_ART_EXPORT = [
 
 def patient_art_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
     art = _at_sites(clinical.patient_art_extract(src, cfg), sites)
-    still_here = patients.patients_extract(src, cfg).select("PatientPK", "SiteCode").distinct()
+    still_here = patients.patient_header(src, cfg).select("PatientPK", "SiteCode").distinct()
     art = art.join(still_here, ["PatientPK", "SiteCode"], "left_semi") \
         .filter(F.col("LastVisit") >= F.col("StartARTDate"))
     out = art.select(
@@ -143,7 +143,7 @@ def pharmacy_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sit
                     same_site_only: bool = False, dedupe: bool = True) -> DataFrame:
     p = _at_sites(clinical.pharmacy_extract(src, cfg), sites).filter(from_reportable("DispenseDate"))
     if same_site_only:
-        here = patients.patients_extract(src, cfg).select("PatientPK", "SiteCode").distinct()
+        here = patients.patient_header(src, cfg).select("PatientPK", "SiteCode").distinct()
         p = p.join(here, ["PatientPK", "SiteCode"], "left_semi")
     out = p.withColumn("PatientID", _fallback()).withColumn(
         "ExpectedReturn", F.coalesce("ExpectedReturn", add_days("DispenseDate", 21)))
@@ -196,7 +196,7 @@ COVID_EXPORT = [
 
 def covid_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
     hist = covid.covid_vaccination_history(src, cfg).drop("SiteCode")
-    site = _at_sites(patients.patients_extract(src, cfg).select("PatientPK", "SiteCode", "FacilityName"), sites)
+    site = _at_sites(patients.patient_header(src, cfg).select("PatientPK", "SiteCode", "FacilityName"), sites)
     rows = hist.join(site, "PatientPK", "inner")
     out = rows.select(
         "PatientPK", "SiteCode", "FacilityName", "VisitID", "Covid19AssessmentDate", "DateGivenFirstDose",

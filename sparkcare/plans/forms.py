@@ -40,7 +40,7 @@ HEADER = [("PatientPK", "bigint"), ("SiteCode", "int"), ("PatientID", "string"),
 def form_encounters(src: Sources, cfg: ReportConfig, types: Iterable[int]) -> DataFrame:
     """Non-voided encounters of the given types, with header and site columns."""
     enc = src["encounter"].filter((F.col("voided") == 0) & F.col("encounter_type").isin(list(types)))
-    header = patient_header(src, cfg)
+    header = patient_header(src, cfg).select("PatientPK", "PatientID")
     return (
         enc.join(header, enc["patient_id"] == header["PatientPK"], "inner")
         .join(mapped_sites(src["locations"]), "location_id", "inner")
@@ -123,7 +123,7 @@ TB_SCREENING_COLUMNS = [
 
 def timeline_visits(src: Sources, cfg: ReportConfig, rows: DataFrame) -> DataFrame:
     """Distinct timeline rows of patients in the extract at mapped sites, with header columns."""
-    header = patient_header(src, cfg)
+    header = patient_header(src, cfg).select("PatientPK", "PatientID")
     return (
         rows.distinct()
         .join(header, F.col("person_id") == header["PatientPK"], "inner")
@@ -357,7 +357,7 @@ def ovc_visits_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> Data
     exits = enc_all.filter(F.col("encounter_type") == EXIT_ENCOUNTER_TYPE) \
         .groupBy(F.col("patient_id").alias("PatientPK")).agg(F.max("encounter_datetime").alias("_last_exit"))
     visits = enc_all.select("encounter_id", "patient_id", "encounter_type", "encounter_datetime", "location_id")
-    header = patient_header(src, cfg)
+    header = patient_header(src, cfg).select("PatientPK", "PatientID")
     rows = (
         visits.join(enrol, visits["patient_id"] == enrol["PatientPK"], "inner")
         .filter(F.col("encounter_datetime") >= F.col("OVCEnrollmentDate"))

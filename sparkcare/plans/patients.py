@@ -266,5 +266,15 @@ def patients_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFr
 
 
 def patient_header(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """PatientPK and PatientID of every patient in the patient extract."""
-    return patients_extract(src, cfg).select("PatientPK", "PatientID")
+    """PatientPK, PatientID, SiteCode and FacilityName of every patient in the patient extract.
+
+    Read from the written extract when there is one; otherwise built from
+    the care status and the clinic numbers alone, which is the same rows
+    without the joins the full extract needs for its other columns.
+    """
+    key = f"patients_extract:{cfg}"
+    if src.has(key):
+        return src.memo(key, lambda: None).select("PatientPK", "PatientID", "SiteCode", "FacilityName")
+    status = patient_care_status(src, cfg).select("PatientPK", "SiteCode", "FacilityName")
+    ids = identifiers(src).select(F.col("person_id").alias("PatientPK"), F.col("clinic_number").alias("PatientID"))
+    return status.join(ids, "PatientPK", "left").select("PatientPK", "PatientID", "SiteCode", "FacilityName")
