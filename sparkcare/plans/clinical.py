@@ -164,7 +164,9 @@ PHARMACY_COLUMNS = [
 def pharmacy_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """One dispensing record per encounter with a current regimen."""
     hs = src["hiv_summary"].filter(F.col("cur_arv_meds").isNotNull())
-    rows = top_per_key(timeline_visits(src, cfg, hs), "encounter_id", ["date_created"])
+    # Latest date_created wins; a tie goes to the greatest row in source column order.
+    tie_break = [c for c in hs.columns if c not in ("encounter_id", "date_created")]
+    rows = top_per_key(timeline_visits(src, cfg, hs), "encounter_id", ["date_created", *tie_break])
     rows = with_regimen_names(rows, src, "cur_arv_meds", "Drug")
     out = rows.select(
         "PatientPK", "SiteCode", "PatientID", F.lit(cfg.emr).alias("Emr"), F.lit(cfg.project).alias("Project"),
