@@ -320,13 +320,17 @@ def contact_listing_extract(src: Sources, cfg: ReportConfig = ReportConfig()) ->
     concepts = [9775, 11729, 10981] + [c for _, c in CONTACT_CODED]
     answers = form_answers(src["obs"], concepts, extra=["obs_group_id"]).filter(
         F.col("obs_group_id").isNotNull())
+    # Every answer group counts, also one holding none of the fields read here.
+    groups = src["obs"].filter((F.col("voided") == 0) & F.col("obs_group_id").isNotNull()
+                               & F.col("encounter_id").isNotNull()) \
+        .select(F.col("encounter_id").alias("VisitID"), "obs_group_id").distinct()
     piv = _pivot(answers, [
         first_answer(9775, obs_value_text()).alias("PartnerPersonID"),
         round_int(first_answer(11729, "value_numeric")).alias("ContactAge"),
         coded_label(10981, [(6226, "1"), (6227, "2")]).cast("int").alias("ContactSex"),
         *[first_answer(c, "value_coded").alias(n) for n, c in CONTACT_CODED],
     ], key=["encounter_id", "obs_group_id"]).withColumnRenamed("encounter_id", "VisitID")
-    out = enc.join(piv, "VisitID", "inner").withColumn("IpvScreening", F.col("IpvScreeningOutcome")) \
+    out = enc.join(groups, "VisitID", "inner").join(piv, ["VisitID", "obs_group_id"], "left").withColumn("IpvScreening", F.col("IpvScreeningOutcome")) \
         .withColumn("DateCreated", F.lit(cfg.run_ts))
     return conform(out, CONTACT_COLUMNS)
 
