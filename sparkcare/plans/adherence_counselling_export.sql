@@ -1,12 +1,10 @@
 -- Site docket of adherence counselling for all sites.
 WITH latest AS (
-    SELECT * FROM (
-        SELECT h.*, row_number() OVER (
-            PARTITION BY person_id
-            ORDER BY encounter_datetime DESC, encounter_id DESC, date_created DESC NULLS LAST) AS rn
-        FROM hiv_summary h
-        WHERE is_clinical_encounter = 1 AND next_clinical_datetime_hiv IS NULL
-    ) WHERE rn = 1
+    SELECT unnest(arg_max(h, row(h.encounter_datetime, h.encounter_id,
+                                 coalesce(h.date_created, TIMESTAMP '0001-01-01'))))
+    FROM hiv_summary h
+    WHERE is_clinical_encounter = 1 AND next_clinical_datetime_hiv IS NULL
+    GROUP BY person_id
 ), located AS (
     SELECT l.*,
            here.mfl_code AS here_code, here.facility_name AS here_name, home.mfl_code AS home_code,

@@ -1,12 +1,10 @@
 -- Site docket of adverse events for all sites.
 WITH latest AS (
-    SELECT * FROM (
-        SELECT h.*, row_number() OVER (
-            PARTITION BY person_id
-            ORDER BY encounter_datetime DESC, encounter_id DESC, date_created DESC NULLS LAST) AS rn
-        FROM hiv_summary h
-        WHERE is_clinical_encounter = 1 AND next_clinical_datetime_hiv IS NULL
-    ) WHERE rn = 1
+    SELECT unnest(arg_max(h, row(h.encounter_datetime, h.encounter_id,
+                                 coalesce(h.date_created, TIMESTAMP '0001-01-01'))))
+    FROM hiv_summary h
+    WHERE is_clinical_encounter = 1 AND next_clinical_datetime_hiv IS NULL
+    GROUP BY person_id
 ), located AS (
     SELECT l.*,
            here.mfl_code AS here_code, here.facility_name AS here_name, home.mfl_code AS home_code,
@@ -50,13 +48,13 @@ WITH latest AS (
     FROM parts
 ), nozeros AS (
     SELECT *,
-           string_split(substr(gd, 1, 1) || replace(substr(gd, 2), '0', ''), '') AS gz,
-           string_split(substr(fd, 1, 1) || replace(substr(fd, 2), '0', ''), '') AS fz
+           substr(gd, 1, 1) || replace(substr(gd, 2), '0', '') AS gz,
+           substr(fd, 1, 1) || replace(substr(fd, 2), '0', '') AS fz
     FROM digits
 ), collapsed AS (
     SELECT *,
-           array_to_string(list_filter(gz, lambda c, i: i = 1 OR c <> gz[i - 1]), '') AS gc,
-           array_to_string(list_filter(fz, lambda c, i: i = 1 OR c <> fz[i - 1]), '') AS fc
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(gz, '0+', '0', 'g'), '1+', '1', 'g'), '2+', '2', 'g'), '3+', '3', 'g'), '4+', '4', 'g'), '5+', '5', 'g'), '6+', '6', 'g') AS gc,
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(fz, '0+', '0', 'g'), '1+', '1', 'g'), '2+', '2', 'g'), '3+', '3', 'g'), '4+', '4', 'g'), '5+', '5', 'g'), '6+', '6', 'g') AS fc
     FROM nozeros
 ), coded AS (
     SELECT *,
@@ -69,8 +67,7 @@ WITH latest AS (
     SELECT person_id, gender || given_name || gs || fs || strftime(birthdate, '%Y') AS Pkv FROM coded),
 reg_codes AS (
     SELECT DISTINCT codes FROM (
-        SELECT arv_first_regimen AS codes FROM hiv_summary
-        UNION ALL SELECT cur_arv_meds FROM hiv_summary
+        SELECT unnest([arv_first_regimen, cur_arv_meds]) AS codes FROM hiv_summary
     ) WHERE codes IS NOT NULL
 ), items AS (
     SELECT codes, i AS pos, trim(string_split(codes, '##')[i]) AS item

@@ -17,13 +17,13 @@ WITH names AS (
     FROM parts
 ), nozeros AS (
     SELECT *,
-           string_split(substr(gd, 1, 1) || replace(substr(gd, 2), '0', ''), '') AS gz,
-           string_split(substr(fd, 1, 1) || replace(substr(fd, 2), '0', ''), '') AS fz
+           substr(gd, 1, 1) || replace(substr(gd, 2), '0', '') AS gz,
+           substr(fd, 1, 1) || replace(substr(fd, 2), '0', '') AS fz
     FROM digits
 ), collapsed AS (
     SELECT *,
-           array_to_string(list_filter(gz, lambda c, i: i = 1 OR c <> gz[i - 1]), '') AS gc,
-           array_to_string(list_filter(fz, lambda c, i: i = 1 OR c <> fz[i - 1]), '') AS fc
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(gz, '0+', '0', 'g'), '1+', '1', 'g'), '2+', '2', 'g'), '3+', '3', 'g'), '4+', '4', 'g'), '5+', '5', 'g'), '6+', '6', 'g') AS gc,
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(fz, '0+', '0', 'g'), '1+', '1', 'g'), '2+', '2', 'g'), '3+', '3', 'g'), '4+', '4', 'g'), '5+', '5', 'g'), '6+', '6', 'g') AS fc
     FROM nozeros
 ), coded AS (
     SELECT *,

@@ -1,8 +1,7 @@
 -- Each distinct stored list of drug codes as drug names joined by ' + '.
 WITH codes AS (
     SELECT DISTINCT codes FROM (
-        SELECT arv_first_regimen AS codes FROM hiv_summary
-        UNION ALL SELECT cur_arv_meds FROM hiv_summary
+        SELECT unnest([arv_first_regimen, cur_arv_meds]) AS codes FROM hiv_summary
     ) WHERE codes IS NOT NULL
 ), items AS (
     SELECT codes, i AS pos, trim(string_split(codes, '##')[i]) AS item
