@@ -179,30 +179,27 @@ def linkage_keys(src: Sources) -> DataFrame:
 def regimen_names(src: Sources) -> DataFrame:
     """Each distinct stored regimen (drug codes joined by '##') -> drug names joined by ' + '.
 
-    Works on the distinct regimen texts only, so the explode and the join to
-    drug names touch a small table; callers join the result back by text.
+    Works on the distinct regimen texts only (one scan of the timeline), so
+    the explode and the join to drug names touch a small table; callers join
+    the result back by text. A text without items keeps its row via the
+    outer explode and gets ''.
     """
     def build():
-        hs = src["hiv_summary"]
         codes = (
-            hs.select(F.col("arv_first_regimen").alias("codes"))
-            .unionByName(hs.select(F.col("cur_arv_meds").alias("codes")))
+            src["hiv_summary"]
+            .select(F.explode(F.array("arv_first_regimen", "cur_arv_meds")).alias("codes"))
             .filter(F.col("codes").isNotNull())
             .distinct()
         )
-        items = (
-            codes.select("codes", F.posexplode(F.split(F.col("codes"), "##")).alias("pos", "item"))
+        items = codes.select("codes", F.posexplode_outer(F.split(F.col("codes"), "##")).alias("pos", "item")) \
             .withColumn("item", F.trim(F.col("item")))
-            .filter(F.col("item") != "")
-        )
         names = concept_names(src["concepts"])
         named = items.join(names, F.col("item").try_cast("int") == F.col("concept_id"), "left").select(
-            "codes", "pos", F.coalesce(F.col("concept_name"), F.col("item")).alias("name"))
-        joined = named.groupBy("codes").agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))),
-                                     lambda x: x["name"]), " + ").alias("names"))
-        return codes.join(joined, "codes", "left").select(
-            "codes", F.coalesce(F.col("names"), F.lit("")).alias("names"))
+            "codes", "pos",
+            F.when(F.col("item") != "", F.coalesce(F.col("concept_name"), F.col("item"))).alias("name"))
+        kept = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("pos", "name")))
+        return named.groupBy("codes").agg(
+            F.array_join(F.transform(F.array_sort(kept), lambda x: x["name"]), " + ").alias("names"))
     return src.memo("regimen_names", build)
 
 

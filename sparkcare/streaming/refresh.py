@@ -64,7 +64,7 @@ def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConf
             return
         keys = batch.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
         keys = keys.checkpoint()
-        refresh_patients(src, table, cfg, mode="build", cohort=keys, batch_id=batch_id)
+        refresh_patients(src, table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_watermark=False)
 
     writer = changes_stream(src, location, feeds, max_files).writeStream \
         .option("checkpointLocation", os.path.join(root, "checkpoint")) \
