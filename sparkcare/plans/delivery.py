@@ -201,8 +201,15 @@ def monthly_reporting_run(src: Sources, cfg: ReportConfig, period: Period, out:
 
     step("patients_extract", lambda: use_written_patients(src, cfg, os.path.join(out, "tables", "patients_extract"))
          .count())
+    def write_extract(name: str, build) -> int:
+        rows = write_table(name, build(src, cfg))
+        src.put(exports.written_key(build, cfg), spark.read.parquet(os.path.join(out, "tables", name)))
+        return rows
+
     for name, build in EXTRACTS.items():
-        step(name, lambda b=build, n=name: write_table(n, b(src, cfg)))
+        step(name, lambda b=build, n=name: write_extract(n, b))
+    step("covid_vaccination_history",
+         lambda: write_extract("covid_vaccination_history", covid.covid_vaccination_history))
     for name, build in SNAPSHOTS.items():
         step(name, lambda b=build, n=name: write_table(n, b(src, period)))
     step("facility_indicators", lambda: write_table("facility_indicators", indicators.facility_indicators(src)))

@@ -45,6 +45,17 @@ def _finish(df: DataFrame, columns: Sequence[tuple[str, str]], key: str | None,
     return out if enabled else out.limit(0)
 
 
+def written_key(build, cfg: ReportConfig) -> str:
+    """Key under which a run registers an extract it has written."""
+    return f"{build.__name__}:{cfg}"
+
+
+def _extract(src: Sources, cfg: ReportConfig, build) -> DataFrame:
+    """The extract as written earlier in this run if registered, else built from the sources."""
+    key = written_key(build, cfg)
+    return src.memo(key, lambda: None) if src.has(key) else build(src, cfg)
+
+
 def _highest(df: DataFrame, key: str, by: str) -> DataFrame:
     """One row per key: the row with the highest ``by`` (ties: greatest row)."""
     return top_per_key(df, key, [by])
@@ -85,7 +96,7 @@ PATIENT_STATUS_EXPORT = [
 
 
 def patient_status_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    ps = _at_sites(clinical.patient_status_extract(src, cfg), sites)
+    ps = _at_sites(_extract(src, cfg, clinical.patient_status_extract), sites)
     out = ps.withColumn("PatientID", _fallback()).drop("ReEnrollmentDate")
     return _finish(out, PATIENT_STATUS_EXPORT, "PatientPK", True, dedupe)
 
@@ -99,7 +110,7 @@ PATIENT_ART_EXPORT = [
 
 
 def patient_art_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    art = _at_sites(clinical.patient_art_extract(src, cfg), sites)
+    art = _at_sites(_extract(src, cfg, clinical.patient_art_extract), sites)
     still_here = patients.patient_header(src, cfg).select("PatientPK", "SiteCode").distinct()
     art = art.join(still_here, ["PatientPK", "SiteCode"], "left_semi") \
         .filter(F.col("LastVisit") >= F.col("StartARTDate"))
@@ -124,7 +135,7 @@ VISITS_EXPORT = [
 
 
 def visits_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    v = _at_sites(clinical.visits_extract(src, cfg), sites).filter(from_reportable("VisitDate"))
+    v = _at_sites(_extract(src, cfg, clinical.visits_extract), sites).filter(from_reportable("VisitDate"))
     out = v.withColumn("PatientID", _fallback()).withColumn(
         "NextAppointmentDate", F.coalesce("NextAppointmentDate", add_days("VisitDate", 21))
     ).withColumn("PopulationType", F.lit("GeneralPopulation"))
@@ -141,7 +152,7 @@ PHARMACY_EXPORT = [
 
 def pharmacy_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                     same_site_only: bool = False, dedupe: bool = True) -> DataFrame:
-    p = _at_sites(clinical.pharmacy_extract(src, cfg), sites).filter(from_reportable("DispenseDate"))
+    p = _at_sites(_extract(src, cfg, clinical.pharmacy_extract), sites).filter(from_reportable("DispenseDate"))
     if same_site_only:
         here = patients.patient_header(src, cfg).select("PatientPK", "SiteCode").distinct()
         p = p.join(here, ["PatientPK", "SiteCode"], "left_semi")
@@ -159,7 +170,7 @@ LABS_EXPORT = [
 
 def labs_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                 dedupe: bool = True) -> DataFrame:
-    labs = _at_sites(clinical.labs_extract(src, cfg), sites)
+    labs = _at_sites(_extract(src, cfg, clinical.labs_extract), sites)
     if dedupe:
         labs = _highest(labs, "VisitID", "obs_id")
     out = labs.withColumn("PatientID", _fallback()).withColumnRenamed("LabReason", "Reason")
@@ -176,7 +187,7 @@ BASELINES_EXPORT = [
 def baselines_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                      dedupe: bool = False) -> DataFrame:
     """Every baseline row of the selected sites (``dedupe`` keeps one per patient)."""
-    b = _at_sites(baselines.baselines_extract(src, cfg), sites)
+    b = _at_sites(_extract(src, cfg, baselines.baselines_extract), sites)
     return _finish(b.withColumn("PatientID", _fallback(blank_too=True)), BASELINES_EXPORT, "PatientPK",
                    True, dedupe)
 
@@ -195,7 +206,7 @@ COVID_EXPORT = [
 
 
 def covid_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    hist = covid.covid_vaccination_history(src, cfg).drop("SiteCode")
+    hist = _extract(src, cfg, covid.covid_vaccination_history).drop("SiteCode")
     site = _at_sites(patients.patient_header(src, cfg).select("PatientPK", "SiteCode", "FacilityName"), sites)
     rows = hist.join(site, "PatientPK", "inner")
     out = rows.select(
@@ -218,7 +229,7 @@ DEFAULTER_TRACING_EXPORT = [
 
 
 def defaulter_tracing_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    d = _at_sites(forms.defaulter_tracing_extract(src, cfg), sites)
+    d = _at_sites(_extract(src, cfg, forms.defaulter_tracing_extract), sites)
     out = d.withColumn("BookingDate", F.date_format("BookingDate", "yyyy-MM-dd"))
     return _finish(out, DEFAULTER_TRACING_EXPORT, "VisitID", True, dedupe)
 
@@ -231,7 +242,7 @@ GBV_EXPORT = [
 
 
 def gbv_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
-    g = _at_sites(forms.gbv_screening_extract(src, cfg), sites)
+    g = _at_sites(_extract(src, cfg, forms.gbv_screening_extract), sites)
     out = g.select(
         F.col("PatientPK").alias("patientPK"), F.col("SiteCode").alias("siteCode"),
         F.col("PatientID").alias("patientID"), "FacilityName", F.col("VisitID").alias("visitID"),
@@ -258,7 +269,7 @@ ADHERENCE_EXPORT = [
 
 def adherence_counselling_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                                  enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    a = _at_sites(forms.adherence_counselling_extract(src, cfg), sites)
+    a = _at_sites(_extract(src, cfg, forms.adherence_counselling_extract), sites)
     items = ["MMAS4_1", "MMAS4_2", "MMAS4_3", "MMAS4_4", "MMSA8_1", "MMSA4_2", "MMSA4_3"]
     out = a.select(
         "PatientPK", "SiteCode", "PatientID", "VisitID", "VisitDate", "SessionNumber", "FirstSessionDate",
@@ -281,7 +292,7 @@ DEPRESSION_EXPORT = [
 
 def depression_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                                 enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    d = _at_sites(forms.depression_screening_extract(src, cfg), sites)
+    d = _at_sites(_extract(src, cfg, forms.depression_screening_extract), sites)
     out = d.select(
         "PatientPK", "SiteCode", "PatientID", "VisitID", "VisitDate",
         *[decode(f"PHQ9_{i}", PHQ9_ITEM_LABELS).alias(f"PHQ9_{i}") for i in range(1, 10)],
@@ -302,7 +313,7 @@ TB_EXPORT = [
 
 def tb_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                         enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    t = _at_sites(forms.tb_screening_extract(src, cfg), sites)
+    t = _at_sites(_extract(src, cfg, forms.tb_screening_extract), sites)
     out = t.select(
         F.col("PatientPK").alias("patientPK"), F.col("SiteCode").alias("siteCode"),
         F.col("PatientID").alias("patientID"), F.col("FacilityName").alias("facilityName"),
@@ -324,7 +335,7 @@ ALCOHOL_EXPORT = [
 
 def alcohol_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                              enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    a = _at_sites(forms.alcohol_screening_extract(src, cfg), sites)
+    a = _at_sites(_extract(src, cfg, forms.alcohol_screening_extract), sites)
     out = a.withColumn("DrinkingAlcohol", decode("DrinkAlcohol", DRINKING_FREQUENCY))
     return _finish(out, ALCOHOL_EXPORT, "VisitID", enabled, dedupe)
 
@@ -349,7 +360,7 @@ CONTACT_EXPORT = [
 
 def contact_listing_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                            enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    c = _at_sites(forms.contact_listing_extract(src, cfg), sites)
+    c = _at_sites(_extract(src, cfg, forms.contact_listing_extract), sites)
     if dedupe:
         c = _highest(c, "VisitID", "obs_group_id")
     out = c.select(
@@ -375,7 +386,7 @@ ALLERGIES_EXPORT = [
 
 def allergies_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                      enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    a = _at_sites(forms.allergies_chronic_illness_extract(src, cfg), sites)
+    a = _at_sites(_extract(src, cfg, forms.allergies_chronic_illness_extract), sites)
     out = a.withColumn("PatientID", _fallback()).withColumn("knownAllergies", yes_no("knownAllergies", "Yes", "No"))
     return _finish(out, ALLERGIES_EXPORT, "VisitID", enabled, dedupe)
 
@@ -392,7 +403,7 @@ OVC_EXPORT = [(o, _OVC_TYPES[s]) for s, o in OVC_RENAMES]
 
 def ovc_visits_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                       enabled: bool = True, dedupe: bool = True) -> DataFrame:
-    o = _at_sites(forms.ovc_visits_extract(src, cfg), sites)
+    o = _at_sites(_extract(src, cfg, forms.ovc_visits_extract), sites)
     out = o.select(*[F.col(s).alias(t) for s, t in OVC_RENAMES])
     return _finish(out, OVC_EXPORT, "visitID", enabled, dedupe)
 
@@ -434,7 +445,7 @@ ADVERSE_EVENTS_EXPORT = [
 def adverse_events_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                           enabled: bool = True, dedupe: bool = False) -> DataFrame:
     """Every placeholder row of the selected sites (``dedupe`` keeps one per patient)."""
-    a = _at_sites(clinical.adverse_events_extract(src, cfg), sites)
+    a = _at_sites(_extract(src, cfg, clinical.adverse_events_extract), sites)
     return _finish(a, ADVERSE_EVENTS_EXPORT, "PatientPK", enabled, dedupe)
 
 

@@ -72,3 +72,22 @@ def test_site_delivery_writes_each_site_and_is_repeatable(spark, sf001):
         assert {(r["export"], r["SiteCode"]): r["rows"] for r in again.collect()} == rows
     finally:
         shutil.rmtree(out, ignore_errors=True)
+
+
+def test_monthly_run_dockets_equal_direct_dockets(spark, sf001):
+    from compare import spark_rows
+    from sparkcare.config import Period
+
+    out = tempfile.mkdtemp(prefix="sparkcare-monthly-")
+    try:
+        log = delivery.monthly_reporting_run(load_sources(spark, sf001), CFG, Period(), out)
+        steps = {r["step"] for r in log.collect()}
+        assert {"patients_extract", "covid_vaccination_history", "site_docket_delivery"} <= steps
+        fresh = load_sources(spark, sf001)
+        for name in ["gbv_screening_export", "visits_export", "covid_export"]:
+            written = spark.read.parquet(os.path.join(out, "dockets", name))
+            direct = exports.DOCKETS[name](fresh, CFG, None)
+            assert spark_rows(written.select(*sorted(written.columns))) == \
+                spark_rows(delivery._site_column(direct).select(*sorted(written.columns))), name
+    finally:
+        shutil.rmtree(out, ignore_errors=True)
