@@ -10,6 +10,11 @@ bucket summary is partitioned by person alone.
 Supported folds, all over rows up to and including the current one:
 ``last`` (last non-null), ``first`` (first non-null), ``max``, ``min``.
 ``next_value`` gives the next row's value (a lead across buckets).
+
+Both read their input twice (the in-bucket window and the bucket
+summary), so by default they first checkpoint it into the shared folder
+named by ``spark.checkpoint.dir``: the upstream plan runs once, and a lost
+executor re-reads the checkpoint instead of replaying it.
 """
 
 from __future__ import annotations
@@ -27,13 +32,16 @@ def _bucket(order0: Column, unit: str) -> Column:
 
 
 def running(df: DataFrame, key: str, order: Sequence[str],
-            folds: Mapping[str, tuple[str, Column]], bucket_unit: str = "month") -> DataFrame:
+            folds: Mapping[str, tuple[str, Column]], bucket_unit: str = "month",
+            materialize: bool = True) -> DataFrame:
     """Add one column per fold: ``folds = {out: (op, value)}``.
 
     ``order`` must be a total order within ``key`` whose first column is a
     timestamp; buckets are ``date_trunc(bucket_unit, order[0])``.
     """
     vals = {f"_v_{out}": v for out, (_, v) in folds.items()}
+    if materialize:
+        df = df.checkpoint()
     base = df.withColumn(_B, _bucket(F.col(order[0]), bucket_unit))
     for name, v in vals.items():
         base = base.withColumn(name, v)
@@ -93,8 +101,10 @@ def running(df: DataFrame, key: str, order: Sequence[str],
 
 
 def next_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
-               bucket_unit: str = "month") -> DataFrame:
+               bucket_unit: str = "month", materialize: bool = True) -> DataFrame:
     """Add ``out``: ``value`` of the key's next row in ``order`` (NULL on the last)."""
+    if materialize:
+        df = df.checkpoint()
     base = df.withColumn(_B, _bucket(F.col(order[0]), bucket_unit))
     w_in = Window.partitionBy(key, _B).orderBy(*order)
     inner = base.withColumn("_i_next", F.lead(value).over(w_in)) \
