@@ -6,6 +6,6 @@ from __future__ import annotations
 from pathlib import Path
 
 
-def reference_sql() -> dict[str, str]:
+def sql_restatements() -> dict[str, str]:
     """Job name -> SQL restating it over views named after the source tables."""
     return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Conforming results to a contract and writing them.
+"""Conforming results to a declared column list and writing them.
 
 Parquet has no row-level MERGE or DELETE, so updates are written as a new
 version folder of the whole table and published by appending a row to the
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 
 def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Order and cast columns to a contract; missing columns become typed NULLs."""
+    """Order and cast columns to a declared list; missing columns become typed NULLs."""
     present = set(df.columns)
     return df.select(*[
         (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in columns

@@ -6,9 +6,9 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from sparkcare import jobs
-from sparkcare.plans import reference_sql
+from sparkcare.plans import sql_restatements
 
-SQL = reference_sql()
+SQL = sql_restatements()
 
 
 @pytest.fixture(scope="module")
