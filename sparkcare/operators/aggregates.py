@@ -64,8 +64,12 @@ def collapse_history(df: DataFrame, key: str | Sequence[str], order: Sequence[st
 
 
 def sorted_label_list(label: Column, sep: str) -> Column:
-    """Aggregate: distinct non-null labels, sorted, joined by ``sep``; NULL if none."""
-    arr = F.array_sort(F.array_distinct(F.collect_list(label)))
+    """Aggregate: distinct non-null labels, sorted, joined by ``sep``; NULL if none.
+
+    ``collect_set`` de-duplicates in the partial aggregate of each task, so
+    a group's buffer holds its distinct labels, not all of its rows.
+    """
+    arr = F.array_sort(F.collect_set(label))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
 
 
