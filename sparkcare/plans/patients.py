@@ -204,9 +204,14 @@ def regimen_names(src: Sources) -> DataFrame:
 
 
 def with_regimen_names(df: DataFrame, src: Sources, codes_col: str, out: str) -> DataFrame:
-    """Add ``out`` = regimen names of ``codes_col`` (NULL when the codes are NULL)."""
-    names = regimen_names(src).withColumnRenamed("codes", "_codes").withColumnRenamed("names", out)
-    return df.join(names, F.col(codes_col) == F.col("_codes"), "left").drop("_codes")
+    """Add ``out`` = regimen names of ``codes_col`` (NULL when the codes are NULL).
+
+    The names table joins with its own column names and is renamed after
+    the join, so several lookups in one plan share one build of it.
+    """
+    names = regimen_names(src).alias("_regimen")
+    joined = df.join(names, F.col(codes_col) == F.col("_regimen.codes"), "left")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col("_regimen.names").alias(out))
 
 
 PATIENTS_COLUMNS = [
