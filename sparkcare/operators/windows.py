@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from sparkcare.session import checkpointed
 
 _B = "_bucket"
 
@@ -41,7 +42,7 @@ def running(df: DataFrame, key: str, order: Sequence[str],
     """
     vals = {f"_v_{out}": v for out, (_, v) in folds.items()}
     if materialize:
-        df = df.checkpoint()
+        df = checkpointed(df)
     base = df.withColumn(_B, _bucket(F.col(order[0]), bucket_unit))
     for name, v in vals.items():
         base = base.withColumn(name, v)
@@ -104,7 +105,7 @@ def next_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: s
                bucket_unit: str = "month", materialize: bool = True) -> DataFrame:
     """Add ``out``: ``value`` of the key's next row in ``order`` (NULL on the last)."""
     if materialize:
-        df = df.checkpoint()
+        df = checkpointed(df)
     base = df.withColumn(_B, _bucket(F.col(order[0]), bucket_unit))
     w_in = Window.partitionBy(key, _B).orderBy(*order)
     inner = base.withColumn("_i_next", F.lead(value).over(w_in)) \

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from sparkcare.config import Period, ReportConfig
 from sparkcare.plans import baselines, clinical, covid, exports, forms, indicators, mnch, patients, snapshots
 from sparkcare.sources.loader import Sources
+from sparkcare.session import checkpointed
 
 SITE = "SiteCode"
 SITE_ALIASES = ("SiteCode", "siteCode")
@@ -114,7 +115,7 @@ def pin_patients(src: Sources, cfg: ReportConfig) -> DataFrame:
     """Checkpoint the patient extract (into spark.checkpoint.dir) for the extracts that join it."""
     key = f"patients_extract:{cfg}"
     if not src.has(key):
-        src.put(key, patients.patients_extract(src, cfg).checkpoint())
+        src.put(key, checkpointed(patients.patients_extract(src, cfg)))
     return src.memo(key, lambda: None)
 
 

@@ -22,6 +22,7 @@ from sparkcare.config import ReportConfig
 from sparkcare.plans.refresh import patients_table, refresh_patients
 from sparkcare.sources.loader import Sources
 from sparkcare.sources.schemas import CHANGE_TIMES, SCHEMAS
+from sparkcare.session import checkpointed
 
 
 def feed_stream(src: Sources, location: str, name: str, max_files: int = 1) -> DataFrame:
@@ -63,7 +64,7 @@ def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConf
         if table.has_batch(batch_id):
             return
         keys = batch.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
-        keys = keys.checkpoint()
+        keys = checkpointed(keys)
         refresh_patients(src, table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_watermark=False)
 
     writer = changes_stream(src, location, feeds, max_files).writeStream \
