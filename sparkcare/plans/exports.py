@@ -74,7 +74,8 @@ PATIENTS_EXPORT = [
 ]
 
 
-def patients_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def patients_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                    dedupe: bool = True) -> DataFrame:
     pe = _at_sites(patients.patients_extract(src, cfg), sites)
     confirmed = F.col("DateConfirmedHIVPositive")
     out = pe.select(
@@ -95,7 +96,8 @@ PATIENT_STATUS_EXPORT = [
 ]
 
 
-def patient_status_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def patient_status_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                          dedupe: bool = True) -> DataFrame:
     ps = _at_sites(_extract(src, cfg, clinical.patient_status_extract), sites)
     out = ps.withColumn("PatientID", _fallback()).drop("ReEnrollmentDate")
     return _finish(out, PATIENT_STATUS_EXPORT, "PatientPK", True, dedupe)
@@ -109,7 +111,8 @@ PATIENT_ART_EXPORT = [
 ]
 
 
-def patient_art_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def patient_art_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                       dedupe: bool = True) -> DataFrame:
     art = _at_sites(_extract(src, cfg, clinical.patient_art_extract), sites)
     still_here = patients.patient_header(src, cfg).select("PatientPK", "SiteCode").distinct()
     art = art.join(still_here, ["PatientPK", "SiteCode"], "left_semi") \
@@ -134,7 +137,8 @@ VISITS_EXPORT = [
 ]
 
 
-def visits_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def visits_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                  dedupe: bool = True) -> DataFrame:
     v = _at_sites(_extract(src, cfg, clinical.visits_extract), sites).filter(from_reportable("VisitDate"))
     out = v.withColumn("PatientID", _fallback()).withColumn(
         "NextAppointmentDate", F.coalesce("NextAppointmentDate", add_days("VisitDate", 21))
@@ -205,7 +209,8 @@ COVID_EXPORT = [
 ]
 
 
-def covid_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def covid_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                 dedupe: bool = True) -> DataFrame:
     hist = _extract(src, cfg, covid.covid_vaccination_history).drop("SiteCode")
     site = _at_sites(patients.patient_header(src, cfg).select("PatientPK", "SiteCode", "FacilityName"), sites)
     rows = hist.join(site, "PatientPK", "inner")
@@ -228,7 +233,8 @@ DEFAULTER_TRACING_EXPORT = [
 ]
 
 
-def defaulter_tracing_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def defaulter_tracing_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                             dedupe: bool = True) -> DataFrame:
     d = _at_sites(_extract(src, cfg, forms.defaulter_tracing_extract), sites)
     out = d.withColumn("BookingDate", F.date_format("BookingDate", "yyyy-MM-dd"))
     return _finish(out, DEFAULTER_TRACING_EXPORT, "VisitID", True, dedupe)
@@ -241,7 +247,8 @@ GBV_EXPORT = [
 ]
 
 
-def gbv_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None, dedupe: bool = True) -> DataFrame:
+def gbv_screening_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                         dedupe: bool = True) -> DataFrame:
     g = _at_sites(_extract(src, cfg, forms.gbv_screening_extract), sites)
     out = g.select(
         F.col("PatientPK").alias("patientPK"), F.col("SiteCode").alias("siteCode"),
@@ -387,7 +394,8 @@ ALLERGIES_EXPORT = [
 def allergies_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
                      enabled: bool = True, dedupe: bool = True) -> DataFrame:
     a = _at_sites(_extract(src, cfg, forms.allergies_chronic_illness_extract), sites)
-    out = a.withColumn("PatientID", _fallback()).withColumn("knownAllergies", yes_no("knownAllergies", "Yes", "No"))
+    out = a.withColumn("PatientID", _fallback()) \
+        .withColumn("knownAllergies", yes_no("knownAllergies", "Yes", "No"))
     return _finish(out, ALLERGIES_EXPORT, "VisitID", enabled, dedupe)
 
 

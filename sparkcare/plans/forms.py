@@ -330,7 +330,8 @@ def contact_listing_extract(src: Sources, cfg: ReportConfig = ReportConfig()) ->
         coded_label(10981, [(6226, "1"), (6227, "2")]).cast("int").alias("ContactSex"),
         *[first_answer(c, "value_coded").alias(n) for n, c in CONTACT_CODED],
     ], key=["encounter_id", "obs_group_id"]).withColumnRenamed("encounter_id", "VisitID")
-    out = enc.join(groups, "VisitID", "inner").join(piv, ["VisitID", "obs_group_id"], "left").withColumn("IpvScreening", F.col("IpvScreeningOutcome")) \
+    out = enc.join(groups, "VisitID", "inner").join(piv, ["VisitID", "obs_group_id"], "left") \
+        .withColumn("IpvScreening", F.col("IpvScreeningOutcome")) \
         .withColumn("DateCreated", F.lit(cfg.run_ts))
     return conform(out, CONTACT_COLUMNS)
 
