@@ -1,0 +1,39 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkcare.session import checkpointed
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest node reachable.
+
+    Alternates two steps until nothing changes. First every node's larger
+    neighbours are linked to its smallest one, then the smaller ones are.
+    Either keeps the components as they are, and the graph shrinks to stars
+    in a number of steps that grows with the logarithm of its size. Smallest
+    neighbours are found by partial aggregates, so a node with very many
+    links is no hot spot.
+    """
+    edges = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _state(edges)
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = larger.where("a <> b").distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        edges = checkpointed(smaller.where("a <> b").distinct())
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
