@@ -10,8 +10,8 @@ Groups of similar documents can be very large, so their pairs are not listed.
 Equal sets are one node. In a first pass each document is compared only with
 one member of each prefix group, another one in each group. Documents tied
 that way need no further comparison among themselves; a second pass compares
-those that remain apart with the rest of their groups. No link between
-different components is missed.
+those that remain apart with the rest of their groups, in blocks of bounded
+size. No link between different components is missed.
 
 Rows that share an id count as one document. A document without words, or
 without an id, links with nothing.
@@ -38,6 +38,8 @@ COMMON_NGRAMS = 1 << 16
 COUNTED = 3_000_000
 #: Cells over which the n-grams of a set are counted for the suffix filter.
 CELLS = 128
+#: Members of a prefix group that are compared in one task.
+BLOCK_DOCS = 2_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -124,16 +126,77 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
+def _spread_alike(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """The suffix filter: cell counts differ by no more n-grams than the sets do. A full cell proves nothing."""
+    apart, total = np.abs(x - y).sum(axis=1), (x + y).sum(axis=1)
+    return ((x == 255) | (y == 255)).any(axis=1) | ((100 + percent) * apart <= (100 - percent) * total)
+
+
+def _cells(column: pa.Array | pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CELLS).astype(np.int16)
+
+
+def _compare_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Candidates (doc, other) of different parts that share a prefix n-gram and pass all filters.
+
+    In each group the largest part stands aside: its members meet those of
+    the other parts, but not each other. Groups of two were compared before.
+    A large group is dealt out in pairs of blocks.
+    """
+    groups = (placed.groupBy("key", "part").count().groupBy("key")
+              .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"))
+              .where("parts > 1 and members > 2")
+              .select("key", "main", F.ceil(F.col("members") / BLOCK_DOCS).cast("int").alias("blocks")))
+    rows = (placed.join(groups, "key").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    fields = ["key", "doc", "n", "pos", "part", "main", "cells"]
+    left = rows.where("part <> main").select(F.col("own").alias("i"), F.col("met").alias("j"), F.lit(True).alias("left"), *fields)
+    right = rows.select(F.col("met").alias("i"), F.col("own").alias("j"), F.lit(False).alias("left"), *fields)
+    dealt = left.union(right).repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+    def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        doc, n, pos, part, main = (group.column(c).to_numpy() for c in ("doc", "n", "pos", "part", "main"))
+        side = group.column("left").to_numpy()
+        x, y = np.flatnonzero(side), np.flatnonzero(~side)
+        cells, found = _cells(group.column("cells").to_pylist()), []
+        for low in range(0, len(x), 100):
+            a, b = (z.ravel() for z in np.meshgrid(x[low:low + 100], y, indexing="ij"))
+            keep = (part[a] != part[b]) & ((part[b] == main[b]) | (doc[a] < doc[b]))
+            keep &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+            longest = np.minimum(pos[a], pos[b]) + np.minimum(n[a] - pos[a], n[b] - pos[b])
+            keep &= (100 + percent) * longest >= percent * (n[a] + n[b])
+            a, b = a[keep], b[keep]
+            for part_of in range(0, len(a), 20_000):
+                c, d = a[part_of:part_of + 20_000], b[part_of:part_of + 20_000]
+                near = _spread_alike(cells[c], cells[d], percent)
+                found.append((doc[c[near]], doc[d[near]]))
+        return tuple(np.concatenate(f) for f in zip(*found)) if found else (doc[:0], doc[:0])
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(groups: list[pa.Table]) -> pa.RecordBatch:
+            a, b = (np.concatenate([np.zeros(0, np.int64), *f]) for f in zip(*map(compare, groups)))
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["doc", "other"])
+
+        held: list[pa.RecordBatch] = []  # the last group may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([*held, batch])
+            keys = np.stack([table.column(c).to_numpy() for c in ("key", "i", "j")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            if len(cuts) > 1:
+                yield result([table.slice(a, b - a) for a, b in zip(cuts, cuts[1:])])
+            held = table.slice(cuts[-1]).to_batches()
+        if held:
+            yield result([pa.Table.from_batches(held)])
+
+    return dealt.mapInArrow(candidates, "doc bigint, other bigint")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def spread_alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        # The cells differ by no more n-grams than the sets do.
-        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, CELLS).astype(np.int64) for s in (x, y))
-        apart, total = np.abs(x - y).sum(axis=1), (x + y).sum(axis=1)
-        full = (x == 255).any(axis=1) | (y == 255).any(axis=1)
-        return pd.Series(full | ((100 + percent) * apart <= (100 - percent) * total))
+        return pd.Series(_spread_alike(_cells(x), _cells(y), percent))
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -154,7 +217,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     cells = nodes.select("doc", "cells")
     near = checkpointed(
         pairs.join(cells.toDF("a", "x"), "a").join(cells.toDF("b", "y"), "b").where(spread_alike("x", "y")).select("a", "b").distinct())
-    wanted = checkpointed(near.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+    wanted = checkpointed(near.select(F.col("a").alias("doc")).union(near.select("b")).distinct())
     texts = likely_in(docs, "doc_id", wanted)
     full = checkpointed(texts.mapInArrow(sets, "doc bigint, ngrams binary").join(wanted, "doc", "left_semi"))
     return checkpointed(near.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
@@ -185,14 +248,7 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
 
     tied = connected_components(links)
     placed = entries.join(tied.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-    parts = placed.groupBy("key", "part").count().groupBy("key").agg(
-        F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    apart = checkpointed(placed.join(parts, "key").select("key", "doc", "n", "pos", "part", "main"))
-    rest = apart.select("key", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("pos").alias("other_pos"),
-                        F.col("part").alias("other_part"))
-    second = _pairs(apart.where("part <> main").join(rest, "key").where(
-        (F.col("part") != F.col("other_part")) & ((F.col("other_part") == F.col("main")) | (F.col("doc") < F.col("other")))
-        & _may_match(percent)))
+    second = _pairs(_compare_apart(placed.join(nodes.select("doc", "cells"), "doc"), percent))
     more = _verified(checkpointed(second.join(first, ["a", "b"], "left_anti")), nodes, docs, ngram, percent)
 
     # Sets of rows that share an id belong together.
