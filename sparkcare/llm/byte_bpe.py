@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks
+from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks, split_words
 
 #: Above every rank; marks places where no merge is possible.
 NO_RANK = 1 << 40
@@ -50,33 +50,32 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     after, before = list(range(1, size + 2)), list(range(-1, size))
     # A leaf holds rank * width + position, so that equal ranks go to the leftmost.
     tree = [top] * (2 * width)
-    for i in range(size - 1):
-        tree[width + i] = (ranks.get(piece[i:i + 2], NO_RANK) << levels) + i
+    tree[width:width + size - 1] = [(ranks.get(piece[i:i + 2], NO_RANK) << levels) + i for i in range(size - 1)]
     for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def renew(place: int, value: int) -> None:
-        node = place + width
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            if other < value:
-                value = other
-            node >>= 1
-            if tree[node] == value:
-                break
-            tree[node] = value
+        low, high = tree[2 * node], tree[2 * node + 1]
+        tree[node] = low if low < high else high
 
+    get = ranks.get
     while tree[1] < top:
         at = tree[1] & (width - 1)
         gone = after[at]
         right = after[at] = after[gone]
         before[right] = at
-        renew(gone, top)
-        renew(at, (ranks.get(piece[at:after[right]], NO_RANK) << levels) + at if right < size else top)
+        changed = [(gone, top), (at, (get(piece[at:after[right]], NO_RANK) << levels) + at if right < size else top)]
         if at:
             left = before[at]
-            renew(left, (ranks.get(piece[left:right], NO_RANK) << levels) + left)
+            changed.append((left, (get(piece[left:right], NO_RANK) << levels) + left))
+        for place, value in changed:
+            node = place + width
+            tree[node] = value
+            while node > 1:  # up to the root, or to a node that stays as it is
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
     ids, at = [], 0
     while at < size:
         ids.append(ranks[piece[at:after[at]]])
@@ -91,7 +90,7 @@ class RankedBpe:
         self.ranks = read_ranks(path)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         split = regex.compile(BYTE_BPE_PATTERN).findall
-        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split, self._encode, b"".join)
+        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split_words(split), self._encode, b"".join)
 
     def _encode(self, pieces: list[str]) -> Iterator[bytes]:
         ranks = self.ranks

@@ -35,6 +35,20 @@ def cut_at_blanks(text: str, split: Callable[[str], list[str]]) -> list[str]:
     return split(text)
 
 
+def split_words(split: Callable[[str], list[str]]) -> Callable[[str], list[str]]:
+    """``split`` with a short cut for chunks that are a blank, a word and at most one common sign."""
+
+    def pieces(chunk: str) -> list[str]:
+        if chunk[:1] == " ":
+            if chunk[1:].isalpha():
+                return [chunk]
+            if chunk[-1] in ".,;:!?" and chunk[1:-1].isalpha():
+                return [chunk[:-1], chunk[-1]]
+        return split(chunk)
+
+    return pieces
+
+
 class PieceCache:
     """Values of texts, put together from the values of their pieces.
 

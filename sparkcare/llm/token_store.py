@@ -30,11 +30,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks
+from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks, split_words
 from sparkcare.llm.token_counts import load_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_BYTES = 8_000_000
+LEVEL = 3  # of compression
 #: The dictionary's size, the documents it is trained on, and the characters taken of each.
 DICTIONARY_BYTES = 100_000
 SAMPLE_DOCS = 1_000
@@ -57,9 +58,10 @@ class TextEncoder:
         pieces = regex.compile(BYTE_BPE_PATTERN).findall
         # The library cuts special tokens, and characters newer than its tables, its own way.
         special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = whole = regex.compile("|".join([r"\p{Cn}", *special])).search
+        unusual = regex.compile("|".join([r"\p{Cn}", *special])).search
+        self.whole = whole = lambda text: not text.isalpha() and ("<" in text or not text.isascii()) and unusual(text)
         split = lambda text: [text] if whole(text) else pieces(text)
-        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split, self._encode, b"".join)
+        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split_words(split), self._encode, b"".join)
 
     def _encode(self, pieces: list[str]) -> Iterator[bytes]:
         tokenize, letters = self.tokenizer.model.tokenize, self.letters
@@ -102,7 +104,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        trained = zstandard.ZstdCompressionDict(dictionary)
+        trained.precompute_compress(LEVEL)
+        compressor = zstandard.ZstdCompressor(dict_data=trained)
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, tokens, data = [], [], [], bytearray()
 
