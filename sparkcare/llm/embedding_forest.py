@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by a forest of random projection trees.
 
-A tree halves the vectors again and again by their projection on a random
+A tree splits the vectors again and again by their projection on a random
 direction; vectors close to a cut go to both sides. Similar vectors meet in a
 leaf of at least one of many trees. Within leaves all pairs are compared, and
 every link found is counted once, in the first leaf that its vectors share.
@@ -34,6 +34,8 @@ TREES = 6
 SAMPLE_VECTORS, SAMPLE_VALUES = 10_000, 4_000_000
 #: Vectors that a leaf should hold, those of the sample that it must hold, and those compared in one task.
 LEAF_VECTORS, LEAF_SAMPLE, BLOCK_VECTORS = 600, 20, 2_000
+#: Pairs of leaves that are compared at one time.
+COMPARED_LEAVES = 10_000_000
 #: Half the width in which both sides get a vector, in standard deviations of a similar pair's distance.
 SPILL = 0.6
 
@@ -63,7 +65,10 @@ class Forest:
             direction = self.random.normal(size=rows.shape[1])
             direction /= np.linalg.norm(direction)
             at = rows @ direction
-            middle = float(np.median(at))
+            # Of several cuts near the median, the one with the fewest vectors on both sides: groups stay whole.
+            cuts, ordered = np.quantile(at, np.linspace(0.3, 0.7, 9)), np.sort(at)
+            doubled = np.searchsorted(ordered, cuts + self.margin) - np.searchsorted(ordered, cuts - self.margin)
+            middle = float(cuts[doubled.argmin()])
             low, high = rows[at <= middle + self.margin], rows[at > middle - self.margin]
             if max(len(low), len(high)) < 0.9 * len(rows):
                 return Node(-1, direction, middle, self._grow(low, leaf_size), self._grow(high, leaf_size))
@@ -100,10 +105,11 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _first_shared(leaves: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The lowest leaf that vectors a and b share; rows of ``leaves`` are filled up with -1."""
     out = np.empty(len(a), np.int64)
-    for low in range(0, len(a), 50_000):
-        x, y = leaves[a[low:low + 50_000]], leaves[b[low:low + 50_000]]
+    step = max(1, COMPARED_LEAVES // leaves.shape[1] ** 2)
+    for low in range(0, len(a), step):
+        x, y = leaves[a[low:low + step]], leaves[b[low:low + step]]
         shared = (x[:, :, None] == y[:, None, :]).any(axis=2) & (x >= 0)
-        out[low:low + 50_000] = np.where(shared, x, np.iinfo(np.int64).max).min(axis=1)
+        out[low:low + step] = np.where(shared, x, np.iinfo(np.int64).max).min(axis=1)
     return out
 
 
