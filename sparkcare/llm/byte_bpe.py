@@ -29,6 +29,8 @@ from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks, sp
 
 #: Above every rank; marks places where no merge is possible.
 NO_RANK = 1 << 40
+#: Rows that are handed back at a time.
+ROWS = 500
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -43,30 +45,32 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
-    levels = (size - 1).bit_length()
-    width = 1 << levels
-    top = NO_RANK << levels
+    pairs = size - 1
+    levels = pairs.bit_length()
+    top, places = NO_RANK << levels, (1 << levels) - 1
+    get = ranks.get
     # Token starts are live positions; after[size] and before[0] lead nowhere.
     after, before = list(range(1, size + 2)), list(range(-1, size))
-    # A leaf holds rank * width + position, so that equal ranks go to the leftmost.
-    tree = [top] * (2 * width)
-    tree[width:width + size - 1] = [(ranks.get(piece[i:i + 2], NO_RANK) << levels) + i for i in range(size - 1)]
-    for node in range(width - 1, 0, -1):
+    # The leaf of position i is node pairs + i, and node n is over 2n and 2n + 1.
+    # It holds rank and position in one number, so that equal ranks go to the leftmost.
+    tree = [top] * pairs + [(get(piece[i:i + 2], NO_RANK) << levels) + i for i in range(pairs)]
+    for node in range(pairs - 1, 0, -1):
         low, high = tree[2 * node], tree[2 * node + 1]
         tree[node] = low if low < high else high
 
-    get = ranks.get
     while tree[1] < top:
-        at = tree[1] & (width - 1)
+        at = tree[1] & places
         gone = after[at]
         right = after[at] = after[gone]
         before[right] = at
-        changed = [(gone, top), (at, (get(piece[at:after[right]], NO_RANK) << levels) + at if right < size else top)]
+        changed = [(at, (get(piece[at:after[right]], NO_RANK) << levels) + at if right < size else top)]
+        if gone < pairs:
+            changed.append((gone, top))
         if at:
             left = before[at]
             changed.append((left, (get(piece[left:right], NO_RANK) << levels) + left))
         for place, value in changed:
-            node = place + width
+            node = place + pairs
             tree[node] = value
             while node > 1:  # up to the root, or to a node that stays as it is
                 other = tree[node ^ 1]
@@ -84,11 +88,10 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class RankedBpe:
-    """One worker's encoder and decoder for a vocabulary."""
+    """One worker's encoder for a vocabulary."""
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         split = regex.compile(BYTE_BPE_PATTERN).findall
         self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split_words(split), self._encode, b"".join)
 
@@ -102,10 +105,11 @@ class RankedBpe:
         for ids in self.cache.values("" if t is None else t for t in texts):
             yield np.frombuffer(ids, np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that ids stand for."""
-        token = self.tokens.get
-        return b"".join([token(i, b"") for i in ids.tolist()])
+
+def decode(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that ids stand for."""
+    token = tokens.get
+    return b"".join([token(i, b"") for i in ids.tolist()])
 
 
 @lru_cache(maxsize=1)
@@ -113,6 +117,11 @@ def _bpe(path: str) -> RankedBpe:
     return RankedBpe(path)
 
 
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def ranks_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default that named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -127,7 +136,8 @@ def encode_text(text: Column | str, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(list(_bpe(path).encode(batch)), dtype=object)
+            for low in range(0, len(batch), ROWS):
+                yield pd.Series(list(_bpe(path).encode(batch[low:low + ROWS])), dtype=object)
 
     return ids(text)
 
@@ -137,8 +147,10 @@ def decode_ids(ids: Column | str, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = _tokens(path)
         for batch in batches:
-            yield pd.Series([None if x is None else _bpe(path).decode(_whole(x)) for x in batch], dtype=object)
+            for low in range(0, len(batch), ROWS):
+                yield pd.Series([None if x is None else decode(_whole(x), tokens) for x in batch[low:low + ROWS]], dtype=object)
 
     return data(ids)
 

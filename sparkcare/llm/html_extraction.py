@@ -132,7 +132,12 @@ def main_text(html: str | None) -> str:
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # each line with those after it
     filled = np.concatenate([[False], sums > 0, [False]])
     edges = np.flatnonzero(filled[1:] != filled[:-1])
-    return "\n".join(line for surge, dive in zip(edges[::2], edges[1::2]) for line in lines[surge:dive] if line)
+    texts = np.flatnonzero(lengths)  # a stretch begins and ends with text of its own, not with links
+    found = []
+    for surge, dive in zip(edges[::2], edges[1::2]):
+        inside = texts[(texts >= surge) & (texts < dive)]
+        found += [line for line in lines[inside[0]:inside[-1] + 1] if line]
+    return "\n".join(found)
 
 
 def extract_text(html: Column | str) -> Column:

@@ -57,12 +57,12 @@ class PieceCache:
     encode: the values of a list of distinct pieces
     join:   the value of a sequence of pieces from theirs
     known:  values of frequent chunks, looked up first and never forgotten
-    limit:  entries per level; a full level is halved, so memory is bounded
+    limit:  chunks kept, and half the pieces, which cost more; a full level is halved, so memory is bounded
     """
 
     def __init__(self, cut: Callable[[str], list[str]], split: Callable[[str], list[str]],
                  encode: Callable[[list[str]], Iterable], join: Callable[[Iterable], object],
-                 known: dict | None = None, limit: int = 500_000):
+                 known: dict | None = None, limit: int = 400_000):
         self.cut, self.split, self.encode, self.join = cut, split, encode, join
         self.kept, self.limit = len(known or {}), limit
         self.by_piece: dict = {}
@@ -88,7 +88,7 @@ class PieceCache:
             if None in values:
                 values = [learnt[c] if v is None else v for c, v in zip(parts, values)]
             yield self.join(values)
-        self._keep(self.by_chunk, learnt, self.kept)
+        self._keep(self.by_chunk, learnt, self.limit, self.kept)
 
     def _learn(self, new: set[str]) -> dict:
         parts = {c: self.split(c) for c in new}
@@ -96,12 +96,12 @@ class PieceCache:
         fresh = dict(zip(missing, self.encode(missing)))
         known = self.by_piece
         learnt = {c: self.join([fresh[p] if p in fresh else known[p] for p in pieces]) for c, pieces in parts.items()}
-        self._keep(self.by_piece, fresh, 0)
+        self._keep(self.by_piece, fresh, 2 * self.limit, 0)
         return learnt
 
-    def _keep(self, level: dict, fresh: dict, kept: int) -> None:
+    def _keep(self, level: dict, fresh: dict, limit: int, kept: int) -> None:
         """Add new entries; of a full level the older half stays, as frequent pieces turn up early."""
-        if len(level) + len(fresh) > self.limit + kept:
-            for key in list(islice(level, self.limit // 2 + kept, None)):
+        if len(level) + len(fresh) > limit + kept:
+            for key in list(islice(level, limit // 2 + kept, None)):
                 del level[key]
         level.update((k, v) for k, v in fresh.items() if len(k) <= LONGEST_KEPT)
