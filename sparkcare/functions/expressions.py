@@ -57,10 +57,19 @@ def yearweek(day: str | Column) -> Column:
 
 
 def whole_number_text(c: str | Column) -> Column:
-    """A double as text: whole numbers without '.0', others as shortest decimal."""
+    """A double as text: whole numbers without '.0', others as shortest decimal, never with an exponent."""
     v = col(c)
-    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
-    return F.when(v.isNull(), None).when(whole, v.cast("long").cast("string")).otherwise(v.cast("string"))
+    text = v.cast("string")
+    # Spark writes an exponent below 0.001 and from 10 million on.
+    figures = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", "")
+    zeros = -F.substring_index(text, "E", -1).try_cast("int") - 1
+    small = F.concat(F.when(v < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), zeros), figures)
+    plain = F.when(F.abs(v) < 1, small).otherwise(text.try_cast("decimal(38,10)").cast("string"))
+    return (F.when(v.isNull(), None)
+            .when((v == F.floor(v)) & (F.abs(v) < 9e18), v.cast("long").cast("string"))
+            .when(F.abs(v) >= 9e18, F.format_string("%.0f", v))
+            .when(F.contains(text, F.lit("E")), F.regexp_replace(plain, r"0+$", ""))
+            .otherwise(text))
 
 
 def datetime_text(c: str | Column) -> Column:

@@ -108,6 +108,10 @@ def pack_obs(obs: DataFrame, encounters: DataFrame) -> DataFrame:
     )
 
 
+#: A plain decimal number; casts also take forms like 12d or NaN, which are no results.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def unpack_obs(df: DataFrame, col: str = "obs", keep: Iterable[str] = ()) -> DataFrame:
     """One row per ``concept=value`` entry of a packed text, repeats kept.
 
@@ -126,4 +130,4 @@ def unpack_obs(df: DataFrame, col: str = "obs", keep: Iterable[str] = ()) -> Dat
         F.substring(F.col("_entry"), 1, eq - 1).try_cast("int").alias("concept_id"),
         F.expr("substring(_entry, instr(_entry, '=') + 1)").alias("value"),
     ).filter(F.col("concept_id").isNotNull()).withColumn(
-        "value_number", F.col("value").try_cast("double"))
+        "value_number", F.when(F.col("value").rlike(NUMBER), F.col("value").try_cast("double")))

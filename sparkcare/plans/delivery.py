@@ -43,11 +43,12 @@ def _site_column(df: DataFrame) -> DataFrame:
 def write_docket(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a docket split by site, replacing earlier output at ``path``.
 
-    Rows are clustered by site before the write so each site folder is
-    written by few tasks and gets few files.
+    Rows are clustered by site before the write so each site folder gets
+    few files; adaptive execution splits a large site over several tasks.
     """
     df = _site_column(df)
-    writer = df.repartition(SITE).write.mode("overwrite").partitionBy(SITE).format(fmt)
+    writer = df.hint("rebalance", F.col(SITE)).write.mode("overwrite").partitionBy(SITE).format(fmt)
+    writer = writer.option("partitionOverwriteMode", "static")  # sites without rows now lose their old folders
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
@@ -57,7 +58,7 @@ def _written_counts(spark, path: str, fmt: str, export: str, schema: T.StructTyp
     """Rows per site as read back from the written folder (an empty folder reads as no rows)."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("multiLine", "true")
     return reader.load(path).groupBy(F.col(SITE).cast("int").alias(SITE)).agg(F.count(F.lit(1)).alias("rows")) \
         .select(F.lit(export).alias("export"), SITE, "rows")
 
@@ -213,7 +214,8 @@ def monthly_reporting_run(src: Sources, cfg: ReportConfig, period: Period, out:
          lambda: write_extract("covid_vaccination_history", covid.covid_vaccination_history))
     for name, build in SNAPSHOTS.items():
         step(name, lambda b=build, n=name: write_table(n, b(src, period)))
-    step("facility_indicators", lambda: write_table("facility_indicators", indicators.facility_indicators(src)))
+    step("facility_indicators", lambda: write_table("facility_indicators", indicators.facility_indicators(
+        src, *indicators.month_ends(cfg.as_of))))
     summary = site_docket_delivery(src, cfg, os.path.join(out, "dockets"), sites, fmt)
     step("site_docket_delivery", lambda: summary.agg(F.sum("rows")).first()[0] or 0)
     run_log = spark.createDataFrame(log, RUN_LOG_SCHEMA)

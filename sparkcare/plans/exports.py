@@ -457,8 +457,9 @@ def adverse_events_export(src: Sources, cfg: ReportConfig = ReportConfig(), site
     return _finish(a, ADVERSE_EVENTS_EXPORT, "PatientPK", enabled, dedupe)
 
 
-def facility_metrics_docket(src: Sources, sites: Sites = None) -> DataFrame:
-    return indicators.facility_metrics_export(src, sites=sites)
+def facility_metrics_docket(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None) -> DataFrame:
+    """The indicators of the run's reporting month."""
+    return indicators.facility_metrics_export(src, *indicators.month_ends(cfg.as_of), sites=sites)
 
 
 # Every docket in delivery order: name -> builder(src, cfg, sites).
@@ -481,5 +482,5 @@ DOCKETS = {
     "allergies_export": allergies_export,
     "ovc_visits_export": ovc_visits_export,
     "adverse_events_export": adverse_events_export,
-    "facility_metrics_export": lambda src, cfg, sites: facility_metrics_docket(src, sites),
+    "facility_metrics_export": facility_metrics_docket,
 }

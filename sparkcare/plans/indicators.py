@@ -33,6 +33,12 @@ COUNTS = ["TX_NEW", "TX_CURR", "TX_RTT", "TX_ML", "MMD", "RETENTION_ON_ART_12_MO
           "RETENTION_ON_ART_VL_1000_12_MONTHS"]
 
 
+def month_ends(day: dt.date) -> tuple[dt.date, dt.date]:
+    """The last days of the month before ``day``'s and of ``day``'s month."""
+    first = day.replace(day=1)
+    return first - dt.timedelta(days=1), (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+
+
 def facility_indicators(src: Sources, prev_end: dt.date = DEFAULT_PREV_END,
                         end: dt.date = DEFAULT_END) -> DataFrame:
     """One row per site code with the month's treatment indicators."""

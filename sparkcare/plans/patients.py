@@ -24,18 +24,26 @@ ID_CLINIC_NUMBER, ID_UNIVERSAL, ID_MATERNAL, ID_INFANT = 28, 3, 8, 38
 CONCEPT_OTHER_NON_CODED = 5622
 
 
-def latest_clinical_rows(hiv_summary: DataFrame) -> DataFrame:
+# Timeline columns that the care status needs, and those that the patient extract adds.
+STATUS_COLUMNS = ["person_id", "encounter_datetime", "encounter_id", "date_created", "location_id",
+                  "last_non_transit_location_id", "visit_type", "death_date", "transfer_out_date", "rtc_date"]
+TREATMENT_COLUMNS = ["enrollment_date", "arv_first_regimen", "arv_first_regimen_start_date", "cur_arv_meds",
+                     "cur_arv_line", "cur_arv_line_strict"]
+
+
+def latest_clinical_rows(hiv_summary: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each person's latest clinical timeline row.
 
     The upstream timeline marks the latest clinical row with a NULL
     next_clinical_datetime_hiv; among several such rows the latest
     encounter_datetime, then the highest encounter_id, then the latest
-    date_created wins (exact repeats collapse).
+    date_created wins (exact repeats collapse). Only ``columns`` are read if given.
     """
     rows = hiv_summary.filter(
         (F.col("is_clinical_encounter") == 1) & F.col("next_clinical_datetime_hiv").isNull()
     )
-    return top_per_key(rows, "person_id", ["encounter_datetime", "encounter_id", "date_created"])
+    return top_per_key(rows.select(*columns) if columns else rows, "person_id",
+                       ["encounter_datetime", "encounter_id", "date_created"])
 
 
 def patient_care_status(src: Sources, cfg: ReportConfig = ReportConfig(),
@@ -47,7 +55,7 @@ def patient_care_status(src: Sources, cfg: ReportConfig = ReportConfig(),
     reported at the home site's code but the visited site's name.
     """
     def build():
-        latest = latest_clinical_rows(src["hiv_summary"])
+        latest = latest_clinical_rows(src["hiv_summary"], STATUS_COLUMNS + (TREATMENT_COLUMNS if with_row else []))
         sites = site_map(src["locations"])
         here = sites.select("location_id", F.col("mfl_code").alias("_here_code"),
                             F.col("facility_name").alias("FacilityName"),
@@ -69,7 +77,7 @@ def patient_care_status(src: Sources, cfg: ReportConfig = ReportConfig(),
                         cfg.as_of).alias("StatusAtCCC"),
         )
 
-    full = src.memo(f"care_status:{cfg.as_of}", build)
+    full = src.memo(f"care_status:{cfg.as_of}:{with_row}", build)
     if with_row:
         return full
     return full.select("PatientPK", "SiteCode", "FacilityName", "LastVisit", "rtc_date", "StatusAtCCC")

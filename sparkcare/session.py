@@ -42,9 +42,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spark
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return spark.checkpoint.dir, setting a local one only when unset."""
+    """Return spark.checkpoint.dir, setting a local one only when unset and only for a local master."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="sparkcare-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

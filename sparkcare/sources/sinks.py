@@ -12,29 +12,20 @@ import datetime as dt
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Order and cast columns to a declared list; missing columns become typed NULLs."""
+    """Order and cast columns to a declared list; missing columns and values that do not fit become typed NULLs."""
     present = set(df.columns)
     return df.select(*[
-        (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in columns
+        (F.col(n).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in columns
     ])
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """The same columns with no rows."""
-    return df.limit(0)
-
-
-def write_full(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a table's content."""
-    df.write.mode("overwrite").format(fmt).save(path)
-
-
 def upsert(target: DataFrame, updates: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace target rows with the same key; other rows stay."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -80,6 +71,7 @@ class VersionedTable:
         T.StructField("seconds", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("mode", T.StringType()),
+        T.StructField("as_of", T.DateType()),
     ])
 
     def __init__(self, spark: SparkSession, root: str, name: str):
@@ -91,7 +83,9 @@ class VersionedTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.LOG_SCHEMA)
 
     def _last(self, column: str):
@@ -102,9 +96,14 @@ class VersionedTable:
         return self._last("version")
 
     def watermark(self) -> dt.datetime | None:
-        """Newest source change time seen by the last published run."""
+        """Change time up to which every feed was seen by the last published run."""
         return self._last("date_updated")
 
+    def as_of(self) -> dt.date | None:
+        """Reporting date of the current version."""
+        row = self.log().filter(F.col("table_name") == self.name).agg(F.max_by("as_of", "version").alias("m")).first()
+        return row["m"]
+
     def committed_batches(self) -> DataFrame:
         return self.log().filter(F.col("table_name") == self.name).select("batch_id")
 
@@ -118,24 +117,14 @@ class VersionedTable:
         return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
 
     def publish(self, df: DataFrame, started_at: dt.datetime, date_updated: dt.datetime | None,
-                batch_id: int | None = None, mode: str = "build", seconds: float | None = None) -> int:
+                batch_id: int | None = None, mode: str = "build", seconds: float | None = None,
+                as_of: dt.date | None = None) -> int:
         """Write ``df`` as the next version, then log it (the commit point)."""
         v = (self.current_version() or 0) + 1
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
         if seconds is None:
             seconds = (dt.datetime.now() - started_at).total_seconds()
-        row = [(self.name, v, started_at, date_updated, float(seconds), batch_id, mode)]
+        row = [(self.name, v, started_at, date_updated, float(seconds), batch_id, mode, as_of)]
         self.spark.createDataFrame(row, self.LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.log_path)
         return v
-
-
-def write_dockets(df: DataFrame, path: str, fmt: str = "parquet", site_col: str = "SiteCode") -> None:
-    """Write an export split by site: ``<path>/SiteCode=<code>/``.
-
-    Rows are clustered by site first so each site folder gets few files.
-    """
-    writer = df.repartition(site_col).write.mode("overwrite").partitionBy(site_col).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)

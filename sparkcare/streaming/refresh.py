@@ -25,7 +25,7 @@ from sparkcare.sources.schemas import CHANGE_TIMES, SCHEMAS
 from sparkcare.session import checkpointed
 
 
-def feed_stream(src: Sources, location: str, name: str, max_files: int = 1) -> DataFrame:
+def feed_stream(src: Sources, location: str, name: str, max_files: int | None = None) -> DataFrame:
     """Person ids of a feed's rows as they arrive.
 
     The feed is the ``<name>.parquet`` file or folder of files under
@@ -33,7 +33,9 @@ def feed_stream(src: Sources, location: str, name: str, max_files: int = 1) -> D
     """
     key, _ = CHANGE_TIMES[name]
     path = os.path.join(location, f"{name}.parquet")
-    reader = src.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = src.spark.readStream.schema(SCHEMAS[name])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isdir(path):
         stream = reader.parquet(path)
     else:
@@ -41,7 +43,7 @@ def feed_stream(src: Sources, location: str, name: str, max_files: int = 1) -> D
     return stream.select(F.col(key).cast("long").alias("person_id"))
 
 
-def changes_stream(src: Sources, location: str, feeds=None, max_files: int = 1) -> DataFrame:
+def changes_stream(src: Sources, location: str, feeds=None, max_files: int | None = None) -> DataFrame:
     """Union of the person ids of all feeds' arriving rows."""
     out = None
     for name in feeds or CHANGE_TIMES:
@@ -51,7 +53,7 @@ def changes_stream(src: Sources, location: str, feeds=None, max_files: int = 1)
 
 
 def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConfig(),
-          available_now: bool = True, feeds=None, max_files: int = 1):
+          available_now: bool = True, feeds=None, max_files: int | None = None):
     """Start the refresh query; returns the StreamingQuery.
 
     ``root`` holds the target table (``<root>/table``) and the stream
@@ -65,7 +67,8 @@ def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConf
             return
         keys = batch.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
         keys = checkpointed(keys)
-        refresh_patients(src, table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_watermark=False)
+        # Opened afresh, since files that came after the last batch are not in an earlier listing.
+        refresh_patients(Sources(src.spark, location), table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_watermark=False)
 
     writer = changes_stream(src, location, feeds, max_files).writeStream \
         .option("checkpointLocation", os.path.join(root, "checkpoint")) \
@@ -75,7 +78,7 @@ def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConf
 
 
 def run_to_completion(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConfig(),
-                      feeds=None, max_files: int = 1) -> DataFrame:
+                      feeds=None, max_files: int | None = None) -> DataFrame:
     """Consume everything available, stop, and return the target table."""
     query = start(src, location, root, cfg, available_now=True, feeds=feeds, max_files=max_files)
     query.awaitTermination()
