@@ -136,7 +136,7 @@ def _cells(column: pa.Array | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CELLS).astype(np.int16)
 
 
-def _compare_apart(placed: DataFrame, percent: int) -> DataFrame:
+def _compare_apart(placed: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
     """Candidates (doc, other) of different parts that share a prefix n-gram and pass all filters.
 
     In each group the largest part stands aside: its members meet those of
@@ -147,12 +147,13 @@ def _compare_apart(placed: DataFrame, percent: int) -> DataFrame:
               .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"))
               .where("parts > 1 and members > 2")
               .select("key", "main", F.ceil(F.col("members") / BLOCK_DOCS).cast("int").alias("blocks")))
-    rows = (placed.join(groups, "key").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
-            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    fields = ["key", "doc", "n", "pos", "part", "main", "cells"]
-    left = rows.where("part <> main").select(F.col("own").alias("i"), F.col("met").alias("j"), F.lit(True).alias("left"), *fields)
-    right = rows.select(F.col("met").alias("i"), F.col("own").alias("j"), F.lit(False).alias("left"), *fields)
-    dealt = left.union(right).repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    sides = F.when(F.col("part") != F.col("main"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    rows = (placed.join(groups, "key").join(cells, "doc").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+            .withColumn("left", F.explode(sides)).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    dealt = (rows.select(F.when(F.col("left"), F.col("own")).otherwise(F.col("met")).alias("i"),
+                         F.when(F.col("left"), F.col("met")).otherwise(F.col("own")).alias("j"),
+                         "left", "key", "doc", "n", "pos", "part", "main", "cells")
+             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
     def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         doc, n, pos, part, main = (group.column(c).to_numpy() for c in ("doc", "n", "pos", "part", "main"))
@@ -237,7 +238,9 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
         F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("cells").alias("cells")))
 
     entries = nodes.select("doc", "n", F.posexplode("prefix").alias("pos", "key"))
-    shared = checkpointed(entries.groupBy("key").count().where("count > 1").select("key"))
+    # Near copies share most of their prefixes. Of n-grams with the same members, one leads to all their pairs.
+    groups = entries.groupBy("key").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc")).alias("members"))
+    shared = checkpointed(groups.where("count > 1").groupBy("members", "count").agg(F.min("key").alias("key")).select("key"))
     entries = checkpointed(likely_in(entries, "key", shared).join(shared, "key").select("key", "doc", "n", "pos"))
 
     chance = F.xxhash64("doc", "key")
@@ -248,7 +251,7 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
 
     tied = connected_components(links)
     placed = entries.join(tied.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-    second = _pairs(_compare_apart(placed.join(nodes.select("doc", "cells"), "doc"), percent))
+    second = _pairs(_compare_apart(placed, nodes.select("doc", "cells"), percent))
     more = _verified(checkpointed(second.join(first, ["a", "b"], "left_anti")), nodes, docs, ngram, percent)
 
     # Sets of rows that share an id belong together.
