@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkcare.config import Period, ReportConfig
 from sparkcare.plans import baselines, calendar, clinical, covid, exports, forms, indicators, mnch
-from sparkcare.plans import patients, snapshots
+from sparkcare.plans import patients, registrations, snapshots
 from sparkcare.plans import delivery, refresh
 from sparkcare.operators.obs import pack_obs
 from sparkcare.session import work_dir
@@ -286,7 +286,7 @@ def adverse_events_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def otz_visits_export(spark: SparkSession, location: str) -> DataFrame:
-    """Adolescent visits docket over the HIV visits of patients aged 10-24 at the visit."""
+    """Docket of the visits recorded by the adolescent programme."""
     src = _src(spark, location)
     return exports.otz_visits_export(delivery.adolescent_visits(src, CFG))
 
@@ -337,3 +337,25 @@ def patients_streaming_refresh(spark: SparkSession, location: str) -> DataFrame:
     src = _src(spark, location)
     root = work_dir(spark, "patients-stream")
     return streaming_refresh.run_to_completion(src, location, root, CFG)
+
+
+# Findings, links and cohorts -----------------------------------------------
+
+def visit_clinical_findings(spark: SparkSession, location: str) -> DataFrame:
+    return clinical.visit_clinical_findings(_src(spark, location), CFG)
+
+
+def tb_prevention_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return forms.tb_prevention_outcomes(_src(spark, location), CFG)
+
+
+def mother_baby_pairs_extract(spark: SparkSession, location: str) -> DataFrame:
+    return mnch.mother_baby_pairs_extract(_src(spark, location), CFG)
+
+
+def linked_registrations(spark: SparkSession, location: str) -> DataFrame:
+    return registrations.linked_registrations(_src(spark, location))
+
+
+def exit_and_mnch_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    return refresh.exit_and_mnch_cohorts(_src(spark, location), CFG)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import UNKNOWN_DATE, EARLIEST_REPORTABLE, add_days, at_midnight, round_int
-from sparkcare.operators.aggregates import top_per_key
+from sparkcare.operators.aggregates import sorted_label_list, top_per_key
 from sparkcare.operators.dimensions import mapped_sites
-from sparkcare.operators.obs import first_answer, form_answers
+from sparkcare.operators.obs import first_answer, form_answers, has_answer
 from sparkcare.operators.selection import decode
 from sparkcare.plans.forms import timeline_visits
 from sparkcare.plans.patients import patient_header, patients_extract, with_regimen_names
@@ -152,6 +152,50 @@ def visits_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFram
     return conform(out, VISITS_COLUMNS)
 
 
+FINDINGS_COLUMNS = [
+    ("PatientPK", "bigint"), ("SiteCode", "int"), ("VisitID", "bigint"), ("VisitDate", "timestamp_ntz"),
+    ("Menopausal", "int"), ("FamilyPlanningMethod", "string"), ("OI", "string"), ("OIDate", "timestamp_ntz"),
+    ("ClinicalNotes", "string"),
+]
+FAMILY_PLANNING, FAMILY_PLANNING_IN_USE, INFECTION, MENOPAUSE, NOTES = 374, 7240, 6042, 2061, 7222
+# Family planning answers and their labels as receivers expect them; the first one answered counts.
+FAMILY_PLANNING_METHODS = [
+    (5279, "INJECTABLE CONTRACEPTIVES"), (5278, "DIAPHRAGM"), (5275, "INTRAUTERINE DEVICE"),
+    (5276, "FEMALE STERILIZATION"), (190, "CONDOMS"), (780, "ORAL CONTRACEPTION"),
+    (5277, "NATURAL FAMILY PLANNING"), (907, "MEDROXYPROGESTERONE ACETATE"), (6220, "CONTRACEPTIVE IMPLANT"),
+    (6218, "COMBINED HORMONE ORAL CONTRACEPTIVE PILL"), (6219, "ABSTINENCE"), (6217, "PROGESTIN PILLS"),
+    (6700, "TUBAL LIGATION"), (6701, "VASECTOMY"), (5841, "HERBAL TRADITIONAL MEDICATIONS"),
+    (6717, "FEMALE CONDOMS"), (6718, "MALE CONDOMS"), (6725, "EMERGENCY CONTRACEPTIVE PILLS"),
+    (8134, "CONTRACEPTIVE SPONGE"), (5274, "FAMILY PLANNING VIA ORAL CONTRACEPTIVE PILLS"),
+    (8300, "LACTATIONAL AMENORRHEA METHOD"), (9510, "3-YEAR CONTRACEPTIVE IMPLANT"),
+    (9511, "5-YEAR CONTRACEPTIVE IMPLANT"), (9734, "COPPER INTRAUTERINE DEVICE"),
+    (9735, "HORMONAL INTRAUTERINE DEVICE"), (10956, "CONTRACEPTION METHOD UNDECIDED"),
+    (10817, "NORPLANT (IMPLANTABLE CONTRACEPTIVE"),
+]
+# Methods that only the general family planning question offers.
+GENERAL_METHODS = (8134, 5274, 8300, 10956, 10817)
+
+
+def visit_clinical_findings(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Family planning, menopause, opportunistic infections and notes, one row per HIV care visit."""
+    visits = timeline_visits(src, cfg, src["hiv_summary"].filter(F.col("encounter_type") != OUTREACH_ENCOUNTER_TYPE).select(
+        "person_id", "encounter_id", "encounter_datetime", "location_id"))
+    names = src["concepts"].filter((F.col("voided") == 0) & (F.col("locale_preferred") == 1)).select(
+        F.col("concept_id").alias("value_coded"), "name").distinct()
+    answers = form_answers(src["obs"], [FAMILY_PLANNING, FAMILY_PLANNING_IN_USE, INFECTION, MENOPAUSE, NOTES])
+    infections = answers.filter(F.col("concept_id") == INFECTION).join(names, "value_coded", "left").groupBy("encounter_id").agg(
+        sorted_label_list(F.col("name"), "  |  ").alias("OI"), F.lit(True).alias("infected"))
+    methods = [F.when(has_answer([FAMILY_PLANNING] if code in GENERAL_METHODS else [FAMILY_PLANNING, FAMILY_PLANNING_IN_USE], code),
+                      F.lit(label)) for code, label in FAMILY_PLANNING_METHODS]
+    found = answers.filter(F.col("concept_id") != INFECTION).groupBy("encounter_id").agg(
+        F.when(has_answer(MENOPAUSE, 5990), 1).alias("Menopausal"), F.coalesce(*methods).alias("FamilyPlanningMethod"),
+        first_answer(NOTES, "value_text").alias("ClinicalNotes"))
+    out = visits.select("PatientPK", "SiteCode", "encounter_id", "encounter_datetime").distinct() \
+        .join(found, "encounter_id", "left").join(infections, "encounter_id", "left")
+    return conform(out.withColumns({"VisitID": F.col("encounter_id"), "VisitDate": F.col("encounter_datetime"),
+                                    "OIDate": F.when(F.col("infected"), F.col("encounter_datetime"))}), FINDINGS_COLUMNS)
+
+
 PHARMACY_COLUMNS = [
     ("PatientPK", "bigint"), ("SiteCode", "int"), ("PatientID", "string"), ("Emr", "string"),
     ("Project", "string"), ("FacilityName", "string"), ("VisitID", "bigint"), ("Drug", "string"),

@@ -132,12 +132,15 @@ def all_sites_raw_summary(src: Sources, cfg: ReportConfig = ReportConfig()) -> D
     return result
 
 
-def adolescent_visits(src: Sources, cfg: ReportConfig = ReportConfig(), low: int = 10, high: int = 24) -> DataFrame:
-    """HIV care visits of patients aged ``low`` to ``high`` at the visit, for the OTZ docket."""
-    visits = clinical.visits_extract(src, cfg)
-    dob = patients.patients_extract(src, cfg).select("PatientPK", "DOB")
-    age = F.floor(F.months_between(F.col("VisitDate"), F.col("DOB")) / 12)
-    return visits.join(dob, "PatientPK", "inner").filter(age.between(low, high))
+def adolescent_visits(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Visits of the adolescent programme (OTZ), by patients in the patient extract at sites with a code."""
+    return forms.timeline_visits(src, cfg, src["otz_visits"]).select(
+        "PatientPK", "SiteCode", "PatientID", "FacilityName", F.col("encounter_id").alias("VisitID"),
+        F.col("encounter_datetime").alias("VisitDate"), F.col("otz_enrollment_date").alias("OTZEnrollmentDate"),
+        F.col("transfer_in_status").alias("TransferInStatus"), F.col("modules_previously_covered").alias("ModulesPreviouslyCovered"),
+        F.col("modules_completed_today").alias("ModulesCompletedToday"),
+        F.col("support_group_involvement").alias("SupportGroupInvolvement"), F.col("remarks").alias("Remarks"),
+        F.col("transition_attrition_reason").alias("TransitionAttritionReason"), F.col("outcome_date").alias("OutcomeDate"))
 
 
 RUN_LOG_SCHEMA = T.StructType([

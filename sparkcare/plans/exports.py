@@ -429,9 +429,8 @@ OTZ_RENAMES = [("PatientPK", "patientPK"), ("SiteCode", "siteCode"), ("PatientID
 def otz_visits_export(visits: DataFrame, sites: Sites = None, enabled: bool = True) -> DataFrame:
     """Adolescent programme visits from a caller-supplied table, renamed to camel case.
 
-    The source record system keeps no adolescent programme forms in the
-    feeds read here, so the visits come from the caller; missing columns
-    come out NULL. One row per visit, the smallest by its columns.
+    ``delivery.adolescent_visits`` gives such a table. Missing columns come
+    out NULL. One row per visit, the smallest by its columns.
     """
     v = _at_sites(visits, sites)
     present = set(v.columns)

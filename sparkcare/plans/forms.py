@@ -131,21 +131,26 @@ def timeline_visits(src: Sources, cfg: ReportConfig, rows: DataFrame) -> DataFra
     )
 
 
+def _tb_results() -> list[Column]:
+    """Aggregates: the results of X-ray, sputum and molecular tests by name."""
+    gene = F.when(F.col("value_coded") == 703, F.lit("POSITIVE")) \
+        .when(F.col("value_coded") == 1304, F.lit("POOR SAMPLE QUALITY")).otherwise(F.col("answer_name"))
+    return [first_answer(12, "answer_name").alias("ChestXrayResults"),
+            first_answer(307, "answer_name").alias("SputumSmearResults"),
+            first_answer(8070, gene).alias("GeneExpertResults")]
+
+
 def tb_screening_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """TB screening and preventive therapy per clinical encounter."""
     hs = src["hiv_summary"].filter(F.col("is_clinical_encounter") == 1)
     rows = timeline_visits(src, cfg, hs)
     answers = _with_names(form_answers(src["obs"], [6174, 12, 307, 8070, 9742, 8292]), src)
-    gene = F.when(F.col("value_coded") == 703, F.lit("POSITIVE")) \
-        .when(F.col("value_coded") == 1304, F.lit("POOR SAMPLE QUALITY")).otherwise(F.col("answer_name"))
     piv = _pivot(answers, [
         F.when(has_answer(6174, 6171), 1).alias("Cough"),
         F.when(has_answer(6174, 8065), 1).alias("Fever"),
         F.when(has_answer(6174, 832), 1).alias("NoticeableWeightLoss"),
         F.when(has_answer(6174, 8061), 1).alias("NightSweats"),
-        first_answer(12, "answer_name").alias("ChestXrayResults"),
-        first_answer(307, "answer_name").alias("SputumSmearResults"),
-        first_answer(8070, gene).alias("GeneExpertResults"),
+        *_tb_results(),
         has_answer(9742, 1065).alias("_evaluated"),
         coded_label(8292, TB_SCREENING).alias("TBScreening"),
     ])
@@ -165,6 +170,41 @@ def tb_screening_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> Da
     return conform(out, TB_SCREENING_COLUMNS)
 
 
+TB_PREVENTION_COLUMNS = [
+    ("PatientPK", "bigint"), ("SiteCode", "int"), ("VisitID", "bigint"), ("VisitDate", "timestamp_ntz"),
+    ("ICFActionTaken", "string"), ("TestResult", "string"), ("StartAntiTBs", "int"),
+    ("TBRxStartDate", "timestamp_ntz"), ("StartIPT", "string"), ("TPTDiscontinuation", "int"),
+    ("DateOfDiscontinuation", "timestamp_ntz"), ("Date_Last_Modified", "timestamp_ntz"),
+]
+# Tests done: concept and text. Results: column and text before it; receivers expect the X-ray text for both.
+TB_ACTIONS = [(10304, "Gene Expert | "), (307, "Sputum Smear | "), (12, "Chest Xray ")]
+TB_RESULTS = [("ChestXrayResults", "Chest XRay :"), ("SputumSmearResults", "Sputum Smear :"),
+              ("GeneExpertResults", "Chest XRay :")]
+
+
+def tb_prevention_outcomes(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """TB tests and their combined result, treatment start and preventive therapy, per clinical visit.
+
+    Preventive therapy counts as started in the month of the report.
+    """
+    visits = src["hiv_summary"].filter(F.col("is_clinical_encounter") == 1)
+    answers = _with_names(form_answers(src["obs"], [12, 307, 8070, 10304]), src)
+    actions = [F.when(has_answer(concept), F.lit(text)).otherwise(F.lit("")) for concept, text in TB_ACTIONS]
+    tests = _pivot(answers, [F.concat(*actions).alias("actions"), *_tb_results()])
+    results = [F.coalesce(F.concat(F.lit(text), F.col(column)), F.lit("")) for column, text in TB_RESULTS]
+    this_month = F.trunc("tb_tx_start_date", "month") == F.trunc(F.lit(cfg.as_of), "month")
+    out = timeline_visits(src, cfg, visits).join(tests, "encounter_id", "left").select(
+        "PatientPK", "SiteCode", F.col("encounter_id").alias("VisitID"), F.col("encounter_datetime").alias("VisitDate"),
+        F.coalesce("actions", F.lit("")).alias("ICFActionTaken"), F.concat(*results).alias("TestResult"),
+        F.when(F.col("on_tb_tx").isin(0, 1), F.col("on_tb_tx")).alias("StartAntiTBs"),
+        F.col("tb_tx_start_date").alias("TBRxStartDate"),
+        F.when((F.col("on_ipt") == 0) & this_month, F.lit("yes")).otherwise(F.lit("no")).alias("StartIPT"),
+        F.col("on_tb_tx").alias("TPTDiscontinuation"), F.col("ipt_stop_date").alias("DateOfDiscontinuation"),
+        F.col("date_created").alias("Date_Last_Modified"),
+    )
+    return conform(out, TB_PREVENTION_COLUMNS)
+
+
 ADHERENCE_COLUMNS = HEADER + [
     ("SessionNumber", "int"), ("FirstSessionDate", "timestamp_ntz"), ("MMAS4_1", "int"),
     ("MMAS4_2", "int"), ("MMAS4_3", "int"), ("MMAS4_4", "int"), ("MMSA8_1", "int"), ("MMSA4_2", "int"),

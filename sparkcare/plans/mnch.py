@@ -4,19 +4,15 @@ MNCH patients are the people enrolled (non-voided) in the maternal care
 (4) or exposed-infant (29) programme. Their latest and first non-voided
 encounters give the latest visit with its site and the first visit,
 taken as enrolment. The ART extract adds each one's latest clinical HIV
-timeline row. The infant extract adds, for programme 29 infants, the
-first four HIV DNA PCR results recorded as observations; the fourth is the
-confirmatory test.
-
-Every step is an aggregate or a join on person_id; the four-earliest pick
-is a ``row_number() <= 4`` filter, which Spark plans with a partial
-window group limit before the shuffle, so a person with many rows never
-sends them all to one task.
+timeline row. Exposed infants, their PCR results and their mothers come from
+each infant's latest clinical follow-up row.
+
+Every step is an aggregate or a join on person_id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
@@ -28,7 +24,6 @@ from sparkcare.sources.loader import Sources
 from sparkcare.sources.sinks import conform
 
 MATERNAL_PROGRAM, EXPOSED_INFANT_PROGRAM = 4, 29
-HIV_DNA_PCR = 1030  # HIV DNA PCR test; the answer is a coded result
 
 
 def mnch_people(src: Sources, programs=(MATERNAL_PROGRAM, EXPOSED_INFANT_PROGRAM)) -> DataFrame:
@@ -122,40 +117,29 @@ MNCH_INFANTS_COLUMNS = [
     ("ConfirmatoryPCRDate", "timestamp_ntz"), ("1stDNAPCR", "int"), ("2ndDNAPCR", "int"), ("3rdDNAPCR", "int"),
     ("ConfirmatoryPCR", "int"), ("DateCreated", "timestamp_ntz"),
 ]
-PCR_SLOTS = ["1st", "2nd", "3rd", "Confirmatory"]
-
-
-def pcr_results(src: Sources, infants: DataFrame) -> DataFrame:
-    """person_id -> the first four DNA PCR results (coded) and their times."""
-    pcr = src["obs"].filter((F.col("voided") == 0) & (F.col("concept_id") == HIV_DNA_PCR)) \
-        .select("person_id", "obs_id", "obs_datetime", "value_coded") \
-        .join(infants, "person_id", "left_semi")
-    w = Window.partitionBy("person_id").orderBy("obs_datetime", "obs_id")
-    ranked = pcr.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= len(PCR_SLOTS))
-    aggs = []
-    for i, slot in enumerate(PCR_SLOTS, start=1):
-        hit = F.col("_n") == i
-        aggs += [F.max(F.when(hit, F.col("obs_datetime"))).alias(f"{slot}DNAPCRDate" if slot != "Confirmatory"
-                                                                 else "ConfirmatoryPCRDate"),
-                 F.max(F.when(hit, F.col("value_coded"))).alias(f"{slot}DNAPCR" if slot != "Confirmatory"
-                                                             else "ConfirmatoryPCR")]
-    return ranked.groupBy("person_id").agg(*aggs)
+#: PCR columns of a follow-up row and their names in the extract; the fourth test is the confirmatory one.
+PCR_TESTS = [("hiv_dna_pcr_1", "1stDNAPCR"), ("hiv_dna_pcr_2", "2ndDNAPCR"), ("hiv_dna_pcr_3", "3rdDNAPCR"),
+             ("hiv_dna_pcr_4", "ConfirmatoryPCR")]
+
+
+def latest_follow_ups(src: Sources) -> DataFrame:
+    """Each exposed infant's latest clinical follow-up row, with its site.
+
+    It is the last of those that no later clinical visit follows.
+    """
+    rows = src["hei_summary"].filter((F.col("is_clinical_encounter") == 1) & F.col("next_clinical_datetime_hiv").isNull())
+    latest = top_per_key(rows, "person_id", ["encounter_datetime", "encounter_id"])
+    return latest.join(mapped_sites(src["locations"]), "location_id", "inner")
 
 
 def mnch_infants_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """HIV-exposed infants at the site of their latest visit, with PCR results."""
-    infants = mnch_people(src, [EXPOSED_INFANT_PROGRAM])
-    latest = top_per_key(_visits(src, infants), "person_id", ["encounter_datetime", "encounter_id"])
-    rows = (
-        latest.join(mapped_sites(src["locations"]), "location_id", "inner")
-        .join(identifiers(src), "person_id", "left")
-        .join(pcr_results(src, infants), "person_id", "left")
-    )
-    out = rows.select(
+    """HIV-exposed infants at the site of their latest clinical follow-up, with the PCR results known by then."""
+    tests = [c for found, name in PCR_TESTS
+             for c in (F.col(found).alias(name), F.col(f"{found}_date").alias(f"{name}Date"))]
+    out = latest_follow_ups(src).join(identifiers(src), "person_id", "left").select(
         F.col("person_id").alias("PatientPK"), "SiteCode", F.lit(cfg.emr).alias("Emr"),
         F.lit(cfg.project).alias("Project"), "FacilityName", F.col("mnch_id").alias("PatientMNCH_ID"),
-        F.col("infant_id").alias("PatientHEI_ID"),
-        *[c for c, _ in MNCH_INFANTS_COLUMNS[7:15]], F.lit(cfg.run_ts).alias("DateCreated"),
+        F.col("infant_id").alias("PatientHEI_ID"), *tests, F.lit(cfg.run_ts).alias("DateCreated"),
     )
     return conform(out, MNCH_INFANTS_COLUMNS)
 
@@ -167,25 +151,19 @@ MOTHER_BABY_COLUMNS = [
 ]
 
 
-def mother_baby_pairs_extract(src: Sources, links: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Each exposed infant linked to the mother.
+def mother_baby_pairs_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Each exposed infant linked to the mother named in the latest clinical follow-up row.
 
-    ``links`` holds (person_id, mother_person_id) for infants, as kept by
-    the infant follow-up record. The infant's site is that of the latest
-    visit; the mother's ids are her maternal-programme id (type 8 only)
-    and clinic number.
+    The site is that of the follow-up; the mother's ids are her
+    maternal-programme id (type 8 only) and clinic number.
     """
-    infants = mnch_people(src, [EXPOSED_INFANT_PROGRAM])
-    latest = top_per_key(_visits(src, infants), "person_id", ["encounter_datetime", "encounter_id"])
-    link = links.select(F.col("person_id").cast("long"), F.col("mother_person_id").cast("long")).dropDuplicates(["person_id"])
     ids = src["patient_identifier"].filter(F.col("voided") == 0)
     mother_ids = ids.filter(F.col("identifier_type").isin(8, 28)).groupBy(F.col("patient_id").alias("mother_person_id")) \
         .agg(F.min(F.when(F.col("identifier_type") == 8, F.col("identifier"))).alias("MotherMNCH_ID"),
              F.replace(F.min(F.when(F.col("identifier_type") == 28, F.col("identifier"))), F.lit("-"), F.lit(""))
              .alias("PatientIDCCC"))
     rows = (
-        latest.join(link, "person_id", "inner")
-        .join(mapped_sites(src["locations"]), "location_id", "inner")
+        latest_follow_ups(src).filter(F.col("mother_person_id").isNotNull())
         .join(identifiers(src).select("person_id", "infant_id"), "person_id", "left")
         .join(mother_ids, "mother_person_id", "left")
     )

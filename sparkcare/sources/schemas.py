@@ -91,6 +91,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("vl_suppressed_12_month_cohort", I), ("days_since_rtc_date", I),
         ("enrollment_date", D), ("rtc_date", D), ("death_date", D),
     ),
+    "appointments": _schema(
+        ("encounter_id", L), ("person_id", L), ("program_id", I), ("encounter_datetime", TS),
+        ("location_id", I), ("is_clinical", I), ("next_clinical_encounter_datetime", TS),
+        ("rtc_date", TS), ("date_created", TS),
+    ),
+    "hei_summary": _schema(
+        ("encounter_id", L), ("person_id", L), ("mother_person_id", L), ("encounter_datetime", TS),
+        ("location_id", I), ("is_clinical_encounter", I), ("next_clinical_datetime_hiv", TS),
+        ("hiv_dna_pcr_1", I), ("hiv_dna_pcr_1_date", TS), ("hiv_dna_pcr_2", I), ("hiv_dna_pcr_2_date", TS),
+        ("hiv_dna_pcr_3", I), ("hiv_dna_pcr_3_date", TS), ("hiv_dna_pcr_4", I), ("hiv_dna_pcr_4_date", TS),
+        ("date_created", TS),
+    ),
+    "otz_visits": _schema(
+        ("encounter_id", L), ("person_id", L), ("location_id", I), ("encounter_datetime", TS),
+        ("otz_enrollment_date", TS), ("transfer_in_status", I), ("modules_previously_covered", S),
+        ("modules_completed_today", S), ("support_group_involvement", I), ("remarks", S),
+        ("transition_attrition_reason", S), ("outcome_date", TS), ("date_created", TS),
+    ),
 }
 
 SOURCE_TABLES = tuple(SCHEMAS)
