@@ -26,11 +26,11 @@ LONGEST_KEPT = 200
 def cut_at_blanks(text: str, split: Callable[[str], list[str]]) -> list[str]:
     """Substrings of ``text`` that ``split`` may cut independently, each with its white space.
 
-    Where single blanks and newlines are the only white space, no piece
-    reaches across one, so the text is cut before each. Other texts go
-    through ``split`` at once.
+    Where single blanks and newlines between words are the only white space,
+    no piece reaches across one, so the text is cut before each. Other texts
+    go through ``split`` at once.
     """
-    if "\0" not in text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
+    if "\0" not in text and " ".join(text.split()) == text.replace("\n", " "):
         return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
     return split(text)
 
