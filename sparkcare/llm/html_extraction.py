@@ -14,6 +14,7 @@ and empty pages have an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,17 +29,18 @@ WINDOW = 3
 _COMMENT_OR_CODE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b"
                               r".*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z!?][^>]*\Z")
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDES = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTES = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 #: Elements that never hold article text.
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
-#: Words in class, id or role that name such parts.
-ASIDE_WORDS = frozenset(
+#: Classes, ids and roles of such parts.
+ASIDE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "commentlist consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo related respond search share sharing sidebar signup "
-    "skip social sponsor sponsored subscribe toolbar widget".split())
+    "skip social sponsor sponsored subscribe toolbar widget comment-list cookie-banner cookie-notice related-posts "
+    "share-buttons site-footer site-header social-links".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Elements inside a line of text; all others begin a new line.
 INLINE_TAGS = frozenset(
@@ -48,15 +50,34 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+#: Elements in which the search for an open element stops.
+_CELLS = frozenset("button caption object table td th".split())
+_LISTS = _CELLS | frozenset("dl menu ol ul".split())
+_TABLE = frozenset(("table",))
+#: Per start tag the open elements that it ends, and where their search stops.
+IMPLIED_ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(), (frozenset(("p",)), _CELLS)
+) | dict.fromkeys(("li",), (frozenset(("li", "p")), _LISTS)) | dict.fromkeys(
+    ("dd", "dt"), (frozenset(("dd", "dt", "p")), _LISTS)) | dict.fromkeys(
+    ("td", "th"), (frozenset(("td", "th")), _TABLE)) | dict.fromkeys(("tr",), (frozenset(("tr", "td", "th", "caption")), _TABLE)) | dict.fromkeys(
+    ("tbody", "tfoot", "thead"), (frozenset("tbody tfoot thead tr td th caption".split()), _TABLE))
+#: Open elements that are searched for one that ends; browsers nest no deeper.
+DEEPEST = 512
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ARTICLE_TAGS or tag in ("html", "body"):
         return False
-    if _HIDES.search(attributes):
-        return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    for name, *values in _ATTRIBUTES.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "style" and _NO_DISPLAY.search(value):
+            return True
+        if name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(value.lower().split()):
+            return True
+    return False
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
@@ -67,8 +88,10 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     line: list[str] = []
     linked = 0  # characters of the line that are link text
     in_link = False
-    article = inside = 0  # article elements met, and those open
-    skipped, depth = "", 0  # the element being removed, and how many of its name are open
+    opened: list[str] = []  # open elements; inline ones only if they are removed or inside such
+    counts: Counter[str] = Counter()  # of their names
+    removed = article = -1  # places in ``opened`` of the element being removed and of the outermost article
+    articles = False  # whether the page has any
     at = 0
 
     def end_line(blanks: int = 0) -> None:
@@ -77,48 +100,70 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         text = " ".join(unescape(raw).split())
         if text:
             lines.append(text)
-            lengths.append(len(text) if article else len(raw.strip()) - linked)
+            lengths.append(len(text) if articles else len(raw.strip()) - linked)
         lines.extend([""] * blanks)
         lengths.extend([0] * blanks)
         line.clear()
         linked = 0
 
+    def close(place: int) -> None:
+        """End the open element at ``place`` and all inside it."""
+        nonlocal removed, article
+        counts.subtract(opened[place:])
+        del opened[place:]
+        if removed >= place:
+            removed = -1
+        if article >= place:
+            end_line(WINDOW)
+            article = -1
+
     for match in _TAG.finditer(html):
-        if not skipped:
+        if removed < 0 and (article >= 0 or not articles):
             line.append(html[at:match.start()])
             linked += len(line[-1].strip()) if in_link else 0
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             continue
-        closes = bool(match[1])
-        if tag in ARTICLE_TAGS:
-            if not closes and not (skipped and inside):
+        inline = tag in INLINE_TAGS
+        if match[1]:
+            if counts[tag] > 0:
+                place = next(i for i in range(len(opened) - 1, -1, -1) if opened[i] == tag)
+                if not inline or place == len(opened) - 1:
+                    close(place)
+                else:  # blocks that began inside it stay open
+                    counts[tag] -= 1
+                    del opened[place]
+                    removed = -1 if place == removed else removed
+        else:
+            ended, bounds = IMPLIED_ENDS.get(tag, ((), ()))
+            if any(counts[name] > 0 for name in ended):
+                for place in range(len(opened) - 1, max(len(opened) - DEEPEST, 0) - 1, -1):
+                    if opened[place] in bounds and opened[place] not in ended:
+                        break
+                    if opened[place] in ended:
+                        close(place)
+            if tag in ARTICLE_TAGS and article < 0:
                 end_line()
-                if not article:  # what precedes the article is no part of it
+                if not articles:  # what precedes the article is no part of it
                     lines.clear()
                     lengths.clear()
-                article, inside, skipped = article + 1, inside + 1, ""
-            elif closes and inside and not skipped:
+                articles, article, removed = True, len(opened), -1
+            elif removed < 0 and tag not in VOID_TAGS and _is_aside(tag, match[3], article >= 0):
                 end_line(WINDOW)
-                inside -= 1
-        elif skipped:
-            if tag == skipped and tag not in VOID_TAGS:
-                depth += -1 if closes else 1
-                if not depth:
-                    skipped = ""
-        elif not closes and tag not in VOID_TAGS and _is_aside(tag, match[3], bool(inside)):
-            end_line(WINDOW)
-            skipped, depth = tag, 1
-        elif tag == "a":
-            in_link = not closes
+                removed = len(opened)
+            if tag not in VOID_TAGS and (removed >= 0 or not inline):
+                opened.append(tag)
+                counts[tag] += 1
+        if removed >= 0:
+            continue
+        if tag == "a":
+            in_link = not match[1]
         elif tag in ("br", "td", "th"):
             line.append(" ")
-        elif tag not in INLINE_TAGS:
+        elif not inline:
             end_line()
-        if article and not inside and not skipped:
-            skipped, depth = "html", 1  # after the article, until another begins
-    if not skipped:
+    if removed < 0 and (article >= 0 or not articles):
         line.append(html[at:])
     end_line()
     return lines, lengths

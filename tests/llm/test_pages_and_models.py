@@ -22,6 +22,12 @@ from sparkcare.session import work_dir
      "<section class='reader comments'>First!</section>", "Text of the page.\nEnd."),
     ("<article><script>if (a<b) {}</script><p>Cut off &amp; br", "Cut off & br"),
     ("<article><p>A</p></article><aside>x</aside><article><p>B</p></article>", "A\nB"),
+    ("<article><div style='overflow:hidden'>A</div><p class=hidden-print>B</p><p hidden>C<p style='color:red; display: none'>D</p></article>",
+     "A\nB"),
+    ("<article><p class=notice>Note<p>A<ul><li class=share>Share<li>B</ul><ul><li class=share>Share</ul>C</article>"
+     "<article><table><tr><td class=ad>Buy<td>D</table></article>", "A\nB\nC\nD"),
+    ("<div class='content no-sidebar'><p>Text of the page.</p></div>", "Text of the page."),
+    ("<article><div class=ad><div>Buy</div><p>now</div>A<span class=ad>Buy <span>now</span></span> B</article>", "A\nB"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
