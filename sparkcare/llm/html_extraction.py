@@ -3,12 +3,18 @@
 Markup is stripped so that every block of the page becomes a line, and every
 part that is no article text (menus, notices, forms, ...) becomes blank lines.
 Text lengths are summed over a sliding window of lines. The main text begins
-where the sums surge and ends where they dive to nothing; everything between
-is kept, however short its lines.
-
-Pages with an ``article`` or ``main`` element hold their text there. On other
-pages the text of links has no length, so unmarked menus cause no surge. Null
-and empty pages have an empty text.
+where the sums surge and ends where they dive for the last time; everything
+between is kept, however short its lines. Half the page's mean line length is
+the bound for both, so slogans, notices and footers that stand apart from
+longer text fall outside.
+
+Bounds between parts of a page are blank lines too. The text of links has no
+length, so unmarked menus cause no surge, but linked lines that follow each
+other up to the text without a blank line belong to it, as does the heading
+before it.
+
+Pages with an ``article`` or ``main`` element hold their text there, and all
+of it is kept. Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
@@ -46,6 +52,12 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
+#: Windows with so many characters are text on any page.
+SURELY_TEXT = 100
+#: Elements that group lines, and those of them that can be paragraphs too.
+PART_TAGS = frozenset("blockquote center div dl ol section table ul".split())
+BOXES = frozenset("center div section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -80,17 +92,23 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """The page's blocks as lines, with blank lines for removed parts, and the lines' text lengths."""
+def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
+    """The page's blocks as lines, with blank lines between its parts and for removed ones.
+
+    Also the lines' text lengths without links, the places of headings, and
+    whether the lines come from article elements.
+    """
     html = _COMMENT_OR_CODE.sub(" ", html)
     lines: list[str] = []
     lengths: list[int] = []
+    headings: set[int] = set()
     line: list[str] = []
     linked = 0  # characters of the line that are link text
     in_link = False
     opened: list[str] = []  # open elements; inline ones only if they are removed or inside such
     counts: Counter[str] = Counter()  # of their names
     removed = article = -1  # places in ``opened`` of the element being removed and of the outermost article
+    boxed = False  # whether a box has just begun: if a block follows, it is no paragraph
     articles = False  # whether the page has any
     at = 0
 
@@ -100,7 +118,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         text = " ".join(unescape(raw).split())
         if text:
             lines.append(text)
-            lengths.append(len(text) if articles else len(raw.strip()) - linked)
+            lengths.append(len(raw.strip()) - linked)
         lines.extend([""] * blanks)
         lengths.extend([0] * blanks)
         line.clear()
@@ -162,27 +180,38 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         elif tag in ("br", "td", "th"):
             line.append(" ")
         elif not inline:
+            count = len(lines)
             end_line()
+            if len(lines) > count:
+                headings.update([count] if match[1] and tag in HEADINGS else [])
+            elif tag in PART_TAGS or boxed and not match[1]:
+                end_line(1)
+            boxed = tag in BOXES and not match[1]
     if removed < 0 and (article >= 0 or not articles):
         line.append(html[at:])
     end_line()
-    return lines, lengths
+    return lines, lengths, headings, articles
 
 
 def main_text(html: str | None) -> str:
     """Lines between surge and dive, joined by newlines."""
-    lines, lengths = page_lines(html or "")
-    if not lines:
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # each line with those after it
-    filled = np.concatenate([[False], sums > 0, [False]])
-    edges = np.flatnonzero(filled[1:] != filled[:-1])
-    texts = np.flatnonzero(lengths)  # a stretch begins and ends with text of its own, not with links
-    found = []
-    for surge, dive in zip(edges[::2], edges[1::2]):
-        inside = texts[(texts >= surge) & (texts < dive)]
-        found += [line for line in lines[inside[0]:inside[-1] + 1] if line]
-    return "\n".join(found)
+    lines, lengths, headings, articles = page_lines(html or "")
+    own = np.array(lengths, np.int64)
+    if not articles:
+        if not own.any():
+            return ""
+        sums = np.convolve(own, np.ones(WINDOW, np.int64))
+        after, before = sums[WINDOW - 1:], sums[:len(own)]  # each line with those after it, and with those before
+        bound = min(own[own > 0].mean() / 2, SURELY_TEXT)
+        dense = np.flatnonzero((own > 0) & (np.maximum(after, before) >= bound))
+        first, last = int(dense[0]), int(dense[-1])
+        while first and lines[first - 1]:
+            first -= 1
+        while last + 1 < len(lines) and lines[last + 1]:
+            last += 1
+        title = next((i for i in range(first - 1, -1, -1) if lines[i]), first)
+        lines = lines[title if title in headings else first:last + 1]
+    return "\n".join(filter(None, lines))
 
 
 def extract_text(html: Column | str) -> Column:

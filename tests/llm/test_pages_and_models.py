@@ -14,6 +14,9 @@ from sparkcare.llm.web_archive import ZipMembers, mark_revisits, package, read_p
 from sparkcare.session import work_dir
 
 
+LONG = " ".join(["A long line."] * 9)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav>Menu</nav><article><h1>Title</h1><p>One <b>b</b>old\n word.<p>Two.<div class='ad'>Buy</div><p>3</article><footer>f</footer>",
@@ -27,6 +30,10 @@ from sparkcare.session import work_dir
     ("<article><p class=notice>Note<p>A<ul><li class=share>Share<li>B</ul><ul><li class=share>Share</ul>C</article>"
      "<article><table><tr><td class=ad>Buy<td>D</table></article>", "A\nB\nC\nD"),
     ("<div class='content no-sidebar'><p>Text of the page.</p></div>", "Text of the page."),
+    ("<div>Best news in town</div><div><p>" + LONG + "<p>Short.<p>" + LONG + "<p>End.</div>"
+     "<div><div>Made with care</div></div>", "\n".join([LONG, "Short.", LONG, "End."])),
+    ("<div><h1><a href=/1>Title</a></h1></div><div><div><p>" + LONG + "<ul><li><a href=/2>A</a><li><a href=/3>B</a><li><a href=/4>C</a>"
+     "<li><a href=/5>D</a></ul><p>" + LONG + "<p><a href=/6>Source</a></div></div>", "\n".join(["Title", LONG, "A", "B", "C", "D", LONG, "Source"])),
     ("<article><div class=ad><div>Buy</div><p>now</div>A<span class=ad>Buy <span>now</span></span> B</article>", "A\nB"),
 ])
 def test_main_text(html, text):
