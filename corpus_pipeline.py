@@ -19,8 +19,9 @@ from sparkcare.llm.ngram_join import link_documents
 from sparkcare.llm.toxicity import learn_toxicity
 from sparkcare.session import work_dir
 
-#: Texts less similar to every known language are no prose.
-LEAST_LANGUAGE_SCORE = 0.05
+#: Texts less similar to every known language are no prose. Unrelated vectors have a similarity of 0.044 at
+#: random (one standard deviation at 512 dimensions); this is more than three times as much.
+LEAST_LANGUAGE_SCORE = 0.15
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 NGRAM = 3
 UNKNOWN = "und"
-#: About so many labelled texts are learnt from, chosen by the hash of their text.
-TRAINING_TEXTS = 20_000
 #: Characters and texts that are worked on together.
 BATCH_CHARS, BATCH_TEXTS = 1_000_000, 256
 #: n-gram codes up to which a table is cheaper than sorting.
@@ -131,13 +129,13 @@ class LanguageProfiles:
         return best(text)
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
-                    training_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
-    """Profiles of all languages that label a text in ``docs``; rows without text or label are passed over."""
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageProfiles:
+    """Profiles of all languages that label a text in ``docs``; rows without text or label are passed over.
+
+    Every labelled text counts, so that rare languages have whole profiles
+    too. Each task hands over one sum per language.
+    """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    total = rows.count()
-    share = min(1.0, training_texts / max(total, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
@@ -148,7 +146,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
         for name, vector in total.items():
             yield pd.DataFrame({"lang": name, "place": range(DIMENSIONS), "value": vector})
 
-    cells = (chosen.mapInPandas(sums, "lang string, place int, value double")
+    cells = (rows.mapInPandas(sums, "lang string, place int, value double")
              .groupBy("lang", "place").agg(F.sum("value").alias("value")).collect())
     languages = sorted({c.lang for c in cells})
     profiles = np.zeros((len(languages), DIMENSIONS), np.float32)

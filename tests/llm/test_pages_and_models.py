@@ -73,6 +73,12 @@ def test_languages_by_held_out_texts(spark):
     assert all(r.p.lang == r.lang and 0 <= r.p.score <= 1 for r in found)
 
 
+def test_a_rare_language_is_learnt(spark):
+    common = spark.range(100_000).selectExpr("concat('kalo mitu ', id) as text", "'aa' as lang")  # invented languages
+    rare = spark.createDataFrame([("schverung einver", "bb")], "text string, lang string")
+    assert learn_languages(common.union(rare)).languages == ["aa", "bb"]
+
+
 def test_toxicity_by_held_out_texts(spark):
     rng = random.Random(4)
     text = lambda bad: " ".join(rng.choices([f"word{i}" for i in range(50)], k=20) + ["grumblefoo"] * bad)  # an invented insult
