@@ -33,7 +33,7 @@ IDENTITY_TERMS = (
 )
 #: Lengths of word beginnings that are features.
 PREFIXES = (4, 5)
-#: About so many labelled texts are learnt from, chosen by the hash of their text.
+#: At most so many distinct labelled texts are learnt from, those with the lowest hashes.
 TRAINING_TEXTS = 12_000
 #: Features that stay after a first look at how much they tell, and texts that must hold each.
 FEATURES, LEAST_TEXTS = 3_000, 4
@@ -97,6 +97,7 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np
     """Feature weights and offset by accelerated proximal gradient steps.
 
     rows:   feature hashes of each text
+    labels: from 0 to 1, the share of a text's labels that call it toxic
     pairs:  features of texts with identity terms, before and after the swap
     """
     positive = max(labels.sum(), 1)
@@ -174,11 +175,13 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     """Fit the model to texts labelled 0 or 1; rows without text or label are passed over.
 
     Features are made by Spark; the fit runs where this is called, on at most
-    about ``training_texts`` rows.
+    ``training_texts`` rows. Copies of a text count as one, labelled with
+    their mean, so that no text outweighs the others.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = min(1.0, training_texts / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+        "text is not null and label in (0, 1)").withColumn("key", F.xxhash64("text"))
+    lowest = rows.groupBy("key").agg(F.avg("label").alias("mean")).orderBy("key").limit(training_texts)
+    chosen = rows.join(F.broadcast(lowest), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("mean").alias("label"))
 
     @F.pandas_udf("found array<bigint>, swapped array<bigint>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ import zipfile
 import numpy as np
 import pytest
 
+from sparkcare.llm import toxicity
 from sparkcare.llm.html_extraction import main_text
 from sparkcare.llm.language_id import learn_languages
 from sparkcare.llm.toxicity import fit_weights, learn_toxicity, word_features
@@ -88,6 +89,16 @@ def test_toxicity_by_held_out_texts(spark):
     assert all((r.s >= 0.3) == bool(r.y) for r in unseen.select("y", model.score("text").alias("s")).collect())
 
 
+def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit_weights", lambda rows, labels, pairs: fitted.append(labels.tolist()) or ({}, 0.0))
+    copies = [("copied words", 1)] * 300 + [("copied words", 0)] * 100
+    table = spark.createDataFrame(copies + [(f"other words {i}", 0) for i in range(20)], "text string, toxic int")
+    learn_toxicity(table)
+    learn_toxicity(table, training_texts=7)
+    assert sorted(fitted[0]) == [0] * 20 + [0.75] and len(fitted[1]) == 7
+
+
 def test_swapped_terms_lower_the_weight_of_a_group():
     features = lambda *words: np.array(sorted(f for w in words for f in word_features(w)), np.int64)
     rows = [features("women", "bad") for _ in range(30)] + [features("women", "fine")] * 5 + [features("men", "fine")] * 60
