@@ -36,7 +36,7 @@ from sparkcare.llm.token_counts import load_tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_BYTES = 8_000_000
 LEVEL = 3  # of compression
-#: The dictionary's size, the documents it is trained on, and the characters taken of each.
+#: The dictionary's size, the documents it is trained on, and the characters taken of each, from any place.
 DICTIONARY_BYTES = 100_000
 SAMPLE_DOCS = 1_000
 SAMPLE_CHARS = 10_000
@@ -84,8 +84,10 @@ def _encoder(path: str) -> TextEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, width: str, id_col: str, text: str) -> bytes:
     """A dictionary for id arrays, from the documents whose ids have the lowest hashes."""
+    places = F.greatest(F.length(text) - SAMPLE_CHARS + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(F.lit("start"), id_col), places) + 1).cast("int")
     sample = (docs.where(F.length(text) > 0).orderBy(F.xxhash64(id_col))
-              .select(F.substring(text, 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS))
+              .select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text")).limit(SAMPLE_DOCS))
     samples = [ids.astype(width).tobytes() for ids in _encoder(tokenizer_path).encode([r.text for r in sample.collect()])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

@@ -38,6 +38,14 @@ def test_decoding_skips_what_is_no_token(spark, tokenizers_dir):
     assert found[1] is None and bytes(found[2]) == b"" and len(found[0]) == 1
 
 
+def test_dictionary_knows_more_than_beginnings(spark, tokenizers_dir):
+    tokenizer = token_store.tokenizer_path(tokenizers_dir)
+    docs = spark.range(5).selectExpr("id as doc_id", "repeat('a ', 5000) || repeat(' word', 20000) as text")
+    word = token_store.load_tokenizer(tokenizer).encode(" word", add_special_tokens=False).ids
+    dictionary = token_store.train_dictionary(docs, tokenizer, "<u2", "doc_id", "text")
+    assert np.array(word * 4, "<u2").tobytes() in dictionary
+
+
 def test_store_round_trip(spark, odd_docs, tokenizers_dir):
     path, tokenizer = work_dir(spark, "store-test"), token_store.tokenizer_path(tokenizers_dir)
     library = token_store.load_tokenizer(tokenizer)
