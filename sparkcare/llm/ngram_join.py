@@ -230,7 +230,9 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
     """One row per row of ``docs``: doc_id, n_shingles, component_id.
 
     Two documents link if 100 * shared n-grams >= percent * n-grams of both
-    together. component_id is the smallest id reachable by links.
+    together. component_id is the smallest id reachable by links. The result
+    is components, not links: documents already tied are not compared with
+    each other, so the number of links of a document is not known.
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     signed = checkpointed(_signed(docs, ngram, percent, _common(docs, ngram, common_ngrams)))
