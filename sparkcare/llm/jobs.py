@@ -6,17 +6,22 @@ whole table and returns one row per document, page or vector.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcare.llm import byte_bpe, token_counts, token_store
+from sparkcare.llm.centroid_clustering import cluster_vectors
 from sparkcare.llm.decontamination import find_passages
 from sparkcare.llm.embedding_forest import link_embeddings
 from sparkcare.llm.html_extraction import extract_text
 from sparkcare.llm.language_id import learn_languages
 from sparkcare.llm.ngram_join import link_documents
+from sparkcare.llm.secret_scan import PATTERNS, find_secrets
 from sparkcare.llm.toxicity import learn_toxicity
 from sparkcare.llm.web_archive import mark_revisits, read_packages, write_packages
+from sparkcare.llm.whitening import whiten
 from sparkcare.session import work_dir
 
 #: Documents with more tokens do not fit a training window.
@@ -118,3 +123,35 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of each page."""
     pages = table(spark, location, "pages").select("page_id", "url", extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """The cluster of each embedding, with the summed distances of its cluster and of all, and a digest of its centroid."""
+    placed, centroids, spread = cluster_vectors(table(spark, location, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    of_cluster = F.array(*map(F.lit, spread.tolist())).cast("array<bigint>")
+    return placed.select("vec_id", "cluster", "distance", F.get(of_cluster, "cluster").alias("cluster_inertia"),
+                         F.lit(int(spread.sum())).cast("bigint").alias("inertia"),
+                         F.get(F.array(*map(F.lit, digests)).cast("array<string>"), "cluster").alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding along the leading principal components, scaled to variance 1: one row per component."""
+    white, model = whiten(table(spark, location, "embeddings"))
+    shares = (model.variances / model.trace).tolist() if model else []
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.error if model else 0.0).alias("identity_error"))
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets of each document: how many each pattern finds, a digest of those, and the places of all."""
+    def places(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))))
+
+    found = table(spark, location, "documents").select("doc_id", find_secrets("text").alias("found"))
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
+    by_pattern = F.filter("found", lambda s: s["kind"].isin(*PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(places(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        places(F.col("found")).alias("spans"))
