@@ -150,8 +150,10 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))))
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     found = table(spark, location, "documents").select("doc_id", find_secrets("text").alias("found"))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
     by_pattern = F.filter("found", lambda s: s["kind"].isin(*PATTERNS))
-    return found.select("doc_id", *counts, F.sha2(places(by_pattern).cast("binary"), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(places(by_pattern).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("found")).alias("spans"))
