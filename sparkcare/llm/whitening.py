@@ -40,6 +40,8 @@ from sparkcare.session import checkpointed
 BLOCK, DEGREE = 32, 10
 #: Residual of a component that certifies it, as a share of the largest variance, and repetitions allowed until then.
 RESIDUAL, REPEATS = 1e-13, 300
+#: Bytes of packed vectors that one task of a pass reads.
+TASK_BYTES = 64_000_000
 #: Variances below this share of the largest count as none.
 NO_VARIANCE = 1e-12
 #: Largest component after scaling.
@@ -80,6 +82,8 @@ def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 def fit_whitening(vectors: DataFrame, width: int, components: int, seed: int = 5) -> Whitening | None:
     """Fits to the distinct vectors of a column ``x`` of ``width`` whole numbers; None if there are none."""
     blocks = checkpointed(vectors.select("x").distinct().mapInArrow(lambda batches: _packed(batches, width), "kind string, rows binary"))
+    size = blocks.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
+    blocks = blocks.coalesce(max(vectors.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
 
     def over(part, like: np.ndarray) -> np.ndarray:
         """The sum of ``part(rows)`` over all blocks."""
