@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkcare.config import Period, ReportConfig
 from sparkcare.plans import baselines, calendar, clinical, covid, exports, forms, indicators, mnch
 from sparkcare.plans import patients, registrations, snapshots
-from sparkcare.plans import delivery, refresh
+from sparkcare.plans import delivery, extract_tables, refresh
 from sparkcare.operators.obs import pack_obs
 from sparkcare.session import work_dir
 from sparkcare.sources.loader import Sources, load_sources
@@ -359,3 +359,11 @@ def linked_registrations(spark: SparkSession, location: str) -> DataFrame:
 
 def exit_and_mnch_cohorts(spark: SparkSession, location: str) -> DataFrame:
     return refresh.exit_and_mnch_cohorts(_src(spark, location), CFG)
+
+
+def extracts_incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Build every extract's table as of the run before, then bring them up to date."""
+    src = _src(spark, location)
+    root = work_dir(spark, "extract-tables")
+    extract_tables.refresh_extracts(src.as_of(refresh.DEFAULT_WATERMARK), root, refresh.previous_run(CFG))
+    return extract_tables.refresh_extracts(_src(spark, location), root, CFG)

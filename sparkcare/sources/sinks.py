@@ -1,21 +1,11 @@
-"""Conforming results to a declared column list and writing them.
-
-Parquet has no row-level MERGE or DELETE, so updates are written as a new
-version folder of the whole table and published by appending a row to the
-table's run log last; readers take the newest logged version. A crash
-before the log row leaves the previous version current.
-"""
+"""Conforming results to a declared column list."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
@@ -24,107 +14,3 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[
         (F.col(n).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in columns
     ])
-
-
-def upsert(target: DataFrame, updates: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace target rows with the same key; other rows stay."""
-    keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
-
-
-def replace_entities(target: DataFrame, fresh: DataFrame, keys: DataFrame,
-                     target_key: str = "PatientPK") -> DataFrame:
-    """Delete all target rows of the given people, then add their rebuilt rows.
-
-    A person in ``keys`` without fresh rows disappears from the target.
-    """
-    k = keys.select(F.col(keys.columns[0]).cast("long").alias(target_key)).distinct()
-    kept = target.join(k, target_key, "left_anti")
-    return kept.unionByName(fresh.select(*target.columns))
-
-
-def update_from(target: DataFrame, updates: DataFrame, key: str | Sequence[str],
-                cols: Sequence[str]) -> DataFrame:
-    """Overwrite ``cols`` on target rows that have a matching update row."""
-    keys = [key] if isinstance(key, str) else list(key)
-    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in cols]).withColumn("_m", F.lit(True))
-    joined = target.join(u, keys, "left")
-    for c in cols:
-        joined = joined.withColumn(c, F.when(F.col("_m"), F.col(f"_u_{c}")).otherwise(F.col(c)))
-    return joined.select(*target.columns)
-
-
-class VersionedTable:
-    """A Parquet table published in versions, with a run log.
-
-    Layout: ``<root>/v=<n>/`` holds version n; ``<root>/_log/`` holds one
-    row per published version (table, version, started_at, date_updated,
-    seconds, batch_id). A version is current only once its log row exists.
-    """
-
-    LOG_SCHEMA = T.StructType([
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("started_at", T.TimestampNTZType()),
-        T.StructField("date_updated", T.TimestampNTZType()),
-        T.StructField("seconds", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("as_of", T.DateType()),
-    ])
-
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
-        self.root = root
-        self.name = name
-        self.log_path = os.path.join(root, "_log")
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.LOG_SCHEMA)
-
-    def _last(self, column: str):
-        row = self.log().filter(F.col("table_name") == self.name).agg(F.max(column).alias("m")).first()
-        return None if row is None else row["m"]
-
-    def current_version(self) -> int | None:
-        return self._last("version")
-
-    def watermark(self) -> dt.datetime | None:
-        """Change time up to which every feed was seen by the last published run."""
-        return self._last("date_updated")
-
-    def as_of(self) -> dt.date | None:
-        """Reporting date of the current version."""
-        row = self.log().filter(F.col("table_name") == self.name).agg(F.max_by("as_of", "version").alias("m")).first()
-        return row["m"]
-
-    def committed_batches(self) -> DataFrame:
-        return self.log().filter(F.col("table_name") == self.name).select("batch_id")
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self.committed_batches().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
-
-    def publish(self, df: DataFrame, started_at: dt.datetime, date_updated: dt.datetime | None,
-                batch_id: int | None = None, mode: str = "build", seconds: float | None = None,
-                as_of: dt.date | None = None) -> int:
-        """Write ``df`` as the next version, then log it (the commit point)."""
-        v = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
-        if seconds is None:
-            seconds = (dt.datetime.now() - started_at).total_seconds()
-        row = [(self.name, v, started_at, date_updated, float(seconds), batch_id, mode, as_of)]
-        self.spark.createDataFrame(row, self.LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
-        return v

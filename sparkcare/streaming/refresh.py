@@ -68,7 +68,7 @@ def start(src: Sources, location: str, root: str, cfg: ReportConfig = ReportConf
         keys = batch.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
         keys = checkpointed(keys)
         # Opened afresh, since files that came after the last batch are not in an earlier listing.
-        refresh_patients(Sources(src.spark, location), table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_watermark=False)
+        refresh_patients(Sources(src.spark, location), table, cfg, mode="build", cohort=keys, batch_id=batch_id, track_sources=False)
 
     writer = changes_stream(src, location, feeds, max_files).writeStream \
         .option("checkpointLocation", os.path.join(root, "checkpoint")) \
