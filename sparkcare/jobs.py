@@ -245,6 +245,10 @@ def covid_export(spark: SparkSession, location: str) -> DataFrame:
     return exports.covid_export(_src(spark, location), CFG)
 
 
+def covid_assessment_export(spark: SparkSession, location: str) -> DataFrame:
+    return exports.covid_assessment_export(_src(spark, location), CFG)
+
+
 def defaulter_tracing_export(spark: SparkSession, location: str) -> DataFrame:
     return exports.defaulter_tracing_export(_src(spark, location), CFG)
 

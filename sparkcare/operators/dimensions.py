@@ -7,14 +7,15 @@ execution may still broadcast it once its real size is known).
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
-# Dimension frames already built, keyed by the input frame; the input is
-# held too, so its id is not reused while the entry lives.
-_BUILT: dict[tuple[str, int], tuple[DataFrame, DataFrame]] = {}
+# Dimension frames already built from each input frame, for as long as that is in use.
+_BUILT: WeakKeyDictionary[DataFrame, dict[str, DataFrame]] = WeakKeyDictionary()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -28,12 +29,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 def _once(kind: str, source: DataFrame, build) -> DataFrame:
     """Build a dimension from ``source`` once; later calls reuse it (and its size check)."""
-    key = (kind, id(source))
-    hit = _BUILT.get(key)
-    if hit is None or hit[0] is not source:
-        hit = (source, build())
-        _BUILT[key] = hit
-    return hit[1]
+    built = _BUILT.setdefault(source, {})
+    if kind not in built:
+        built[kind] = build()
+    return built[kind]
 
 
 def site_map(locations: DataFrame) -> DataFrame:

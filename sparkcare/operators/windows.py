@@ -117,3 +117,16 @@ def next_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: s
     joined = inner.join(carry, [key, _B], "left")
     return joined.withColumn(out, F.when(F.col("_i_last"), F.col("_c_next")).otherwise(F.col("_i_next"))) \
         .drop(_B, "_i_next", "_i_last", "_c_next")
+
+
+def highest_so_far(df: DataFrame, history: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the key's rows of ``history`` up to the current row of ``df``.
+
+    For flags and other values of which a key has few. One aggregate keeps
+    the first time of each value, so no window, sort or checkpoint is needed.
+    """
+    now = F.struct(*order)
+    first = history.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.min(now).alias("since"))
+    points = first.groupBy(key).agg(F.collect_list(F.struct(F.col(value).alias("value"), "since")).alias("_points"))
+    reached = F.filter("_points", lambda p: p["since"] <= now)
+    return df.join(points, key, "left").withColumn(out, F.array_max(F.transform(reached, lambda p: p["value"]))).drop("_points")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import UNKNOWN_DATE, EARLIEST_REPORTABLE, add_days, at_midnight, round_int
-from sparkcare.operators.aggregates import sorted_label_list, top_per_key
+from sparkcare.operators.aggregates import sorted_label_list
 from sparkcare.operators.dimensions import mapped_sites
 from sparkcare.operators.obs import first_answer, form_answers, has_answer
 from sparkcare.operators.selection import decode
-from sparkcare.plans.forms import timeline_visits
+from sparkcare.plans.forms import timeline_rows, timeline_visits
 from sparkcare.plans.patients import patient_header, patients_extract, with_regimen_names
 from sparkcare.sources.loader import Sources
 from sparkcare.sources.sinks import conform
@@ -206,21 +206,25 @@ PHARMACY_COLUMNS = [
 
 
 def pharmacy_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """One dispensing record per encounter with a current regimen."""
-    hs = src["hiv_summary"].filter(F.col("cur_arv_meds").isNotNull())
-    # Latest date_created wins; a tie goes to the greatest row in source column order.
-    tie_break = [c for c in hs.columns if c not in ("encounter_id", "date_created")]
-    rows = top_per_key(timeline_visits(src, cfg, hs), "encounter_id", ["date_created", *tie_break])
-    rows = with_regimen_names(rows, src, "cur_arv_meds", "Drug")
+    """One dispensing record per encounter with a current regimen.
+
+    Of several rows of an encounter the latest created counts, and among
+    those the smallest in the order of the extract's columns.
+    """
+    hs = src["hiv_summary"].filter(F.col("cur_arv_meds").isNotNull()).select(
+        "person_id", "encounter_id", "location_id", "encounter_datetime", "rtc_date", "cur_arv_meds", "date_created")
+    rows = with_regimen_names(timeline_rows(src, cfg, hs), src, "cur_arv_meds", "Drug")
     out = rows.select(
         "PatientPK", "SiteCode", "PatientID", F.lit(cfg.emr).alias("Emr"), F.lit(cfg.project).alias("Project"),
         "FacilityName", F.col("encounter_id").alias("VisitID"), "Drug", F.lit("Government").alias("Provider"),
         F.col("encounter_datetime").alias("DispenseDate"),
         F.datediff(F.to_date("rtc_date"), F.to_date("encounter_datetime")).alias("Duration"),
-        F.col("rtc_date").alias("ExpectedReturn"), F.lit("HIV Treatment").alias("TreatmentType"),
-        F.lit(cfg.run_ts).alias("DateCreated"),
+        F.col("rtc_date").alias("ExpectedReturn"), F.lit("HIV Treatment").alias("TreatmentType"), "date_created",
     )
-    return conform(out, PHARMACY_COLUMNS)
+    found = conform(out, [*PHARMACY_COLUMNS, ("date_created", "timestamp_ntz")])
+    age = -F.coalesce(F.unix_micros(F.col("date_created").cast("timestamp")), F.lit(-2 ** 62))
+    latest = found.groupBy("VisitID").agg(F.min(F.struct(age.alias("age"), F.struct(*[c for c, _ in PHARMACY_COLUMNS]).alias("row"))).alias("first"))
+    return latest.select("first.row.*").withColumn("DateCreated", F.lit(cfg.run_ts))
 
 
 LABS_COLUMNS = [

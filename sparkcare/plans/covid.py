@@ -78,6 +78,8 @@ def dose_groups(src: Sources, visits: DataFrame) -> DataFrame:
         pick(DOSE_GROUP, VERIFICATION, "value_coded", 1).alias("FirstDoseVerified"),
         pick(DOSE_GROUP, VERIFICATION, "value_coded", 2).alias("SecondDoseVerified"),
         pick(BOOSTER_GROUP, VERIFICATION, "value_coded").alias("BoosterDoseVerified"),
+        pick(BOOSTER_GROUP, VACCINE, "value_coded", 1).alias("FirstBoosterVaccine"),
+        pick(BOOSTER_GROUP, VERIFICATION, "value_coded", 1).alias("FirstBoosterVerified"),
     )
 
 
@@ -104,12 +106,13 @@ def _history(src: Sources, cfg: ReportConfig, since: dt.date, answers: DataFrame
     folds["_first_status"] = ("first", F.col("_status"))
     folds["_ever_full"] = ("max", (F.col("_status") == str(FULLY_VACCINATED)).cast("int"))
     folds.update(extra or {})
-    rows = running(rows, "PatientPK", order, folds)
+    # Both passes read the same checkpoint.
+    rows = next_value(rows, "PatientPK", order, "Covid19AssessmentDate", "NextCovidAssessmentDate")
+    rows = running(rows, "PatientPK", order, folds, materialize=False)
     for c in STICKY_DOSE_FIELDS:
         rows = rows.withColumn(c, F.col(f"_s_{c}")).drop(f"_s_{c}")
-    rows = rows.withColumn("VaccinationStatus", F.when(F.col("_ever_full") == 1, F.lit(str(FULLY_VACCINATED)))
+    return rows.withColumn("VaccinationStatus", F.when(F.col("_ever_full") == 1, F.lit(str(FULLY_VACCINATED)))
                            .otherwise(F.col("_first_status")))
-    return next_value(rows, "PatientPK", order, "Covid19AssessmentDate", "NextCovidAssessmentDate")
 
 
 def covid_vaccination_history(src: Sources, cfg: ReportConfig = ReportConfig(),
@@ -153,7 +156,7 @@ def covid_extract(src: Sources, cfg: ReportConfig = ReportConfig(), since: dt.da
     )
     visits_extra = {f"_c_{n}": ("last", F.col(f"_a_{n}")) for n, _ in CARRIED}
     visits_extra["_c_result"] = ("last", F.col("_a_result"))
-    for c in ["BoosterVaccine", "FirstDoseVerified", "BoosterDoseVerified"]:
+    for c in ["BoosterVaccine", "FirstDoseVerified", "SecondDoseVerified", "BoosterDoseVerified"]:
         visits_extra[f"_k_{c}"] = ("first", F.col(c))
     visits_extra["_ever_booster_yes"] = ("max", (F.col("_a_BoosterGiven") == "1065").cast("int"))
     rows = _history(src, cfg, since, answers, visits_extra)
@@ -165,7 +168,7 @@ def covid_extract(src: Sources, cfg: ReportConfig = ReportConfig(), since: dt.da
         "DateGivenFirstDose", "FirstDoseVaccineAdministered",
         F.col("_k_FirstDoseVerified").alias("FirstDoseVaccineVerified"),
         "DateGivenSecondDose", "SecondDoseVaccineAdministered",
-        F.col("SecondDoseVerified").alias("SecondDoseVaccineVerified"), "VaccinationStatus",
+        F.col("_k_SecondDoseVerified").alias("SecondDoseVaccineVerified"), "VaccinationStatus",
         F.when(F.col("_ever_booster_yes") == 1, F.lit("1065")).otherwise(F.col("_c_BoosterGiven"))
         .alias("BoosterGiven"),
         F.col("_k_BoosterVaccine").alias("BoosterVaccine"), "BoosterDoseDate",
@@ -175,3 +178,42 @@ def covid_extract(src: Sources, cfg: ReportConfig = ReportConfig(), since: dt.da
         F.col("_c_OnOxygen").alias("SupplementalOxygenReceived"), F.lit(cfg.run_ts).alias("DateCreated"),
     )
     return conform(out, COVID_COLUMNS)
+
+
+ASSESSMENT_COLUMNS = [
+    ("PatientPK", "bigint"), ("VisitID", "bigint"), ("Covid19AssessmentDate", "timestamp_ntz"), ("ReceivedCOVID19Vaccine", "int"),
+    ("VaccineVerification", "int"), ("BoosterGiven", "int"), ("BoosterVaccine", "int"), ("BoosterDoseVerified", "int"),
+    ("COVID19TestResult", "int"), ("COVID19TestDate", "timestamp_ntz"), ("AdmissionUnit", "int"), ("SupplementalOxygenReceived", "int"),
+]
+YES, VERIFIED = 1065, 2300
+
+
+def covid_assessments(src: Sources, cfg: ReportConfig = ReportConfig(), since: dt.date = DEFAULT_SINCE) -> DataFrame:
+    """What each COVID-19 assessment and those before it say of vaccination, tests and admission, as codes.
+
+    A later answer replaces an earlier one for tests, admission and oxygen.
+    Vaccination answers keep their first value, except that a yes and a
+    verification, once given, hold from then on. A test result belongs to the
+    latest assessment that reports a test, also if it is still missing.
+    """
+    coded = {"received": 11899, "unit": 11912, "oxygen": 11916, "booster": 11911, "result": TEST_RESULT}
+    answers = form_answers(src["obs"], [*coded.values(), 9728, TEST_DONE, DOSE_NUMBER]).groupBy(F.col("encounter_id").alias("VisitID")).agg(
+        *[first_answer(concept, "value_coded").alias(f"_{name}") for name, concept in coded.items()],
+        first_answer(9728, "value_datetime").alias("_test_date"), has_answer(TEST_DONE).alias("_tested"),
+        F.max(F.when((F.col("concept_id") == DOSE_NUMBER) & F.col("value_numeric").isin(1, 2), F.lit(YES))).alias("_dosed"))
+    verified = F.coalesce("SecondDoseVerified", "FirstDoseVerified")
+    rows = _history(src, cfg, since, answers, {
+        "ReceivedCOVID19Vaccine": ("last", F.coalesce("_received", "_dosed")),
+        "COVID19TestDate": ("last", F.col("_test_date")), "AdmissionUnit": ("last", F.col("_unit")),
+        "SupplementalOxygenReceived": ("last", F.col("_oxygen")),
+        "_last_test": ("last", F.when(F.col("_tested"), F.struct(F.col("_result").alias("code")))),
+        "_first_booster": ("first", F.col("_booster")), "_boosted": ("max", (F.col("_booster") == YES).cast("int")),
+        "_first_verified": ("first", verified), "_ever_verified": ("max", (verified == VERIFIED).cast("int")),
+        "_booster_vaccine": ("first", F.col("FirstBoosterVaccine")), "_booster_verified": ("first", F.col("FirstBoosterVerified")),
+    })
+    return conform(rows.withColumns({
+        "BoosterGiven": F.when(F.col("_boosted") == 1, F.lit(YES)).otherwise(F.col("_first_booster")),
+        "VaccineVerification": F.when(F.col("_ever_verified") == 1, F.lit(VERIFIED)).otherwise(F.col("_first_verified")),
+        "BoosterVaccine": F.col("_booster_vaccine"), "BoosterDoseVerified": F.col("_booster_verified"),
+        "COVID19TestResult": F.col("_last_test.code"),
+    }), ASSESSMENT_COLUMNS)

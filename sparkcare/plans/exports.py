@@ -224,6 +224,27 @@ def covid_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites
     return _finish(out, COVID_EXPORT, "VisitID", True, dedupe)
 
 
+COVID_ASSESSMENT_EXPORT = [
+    ("PatientPK", "bigint"), ("SiteCode", "int"), ("VisitID", "bigint"), ("Covid19AssessmentDate", "timestamp_ntz"),
+    ("ReceivedCOVID19Vaccine", "string"), ("VaccineVerification", "string"), ("BoosterGiven", "string"), ("BoosterVaccine", "string"),
+    ("BoosterDoseVerified", "int"), ("COVID19TestResult", "int"), ("COVID19TestDate", "timestamp_ntz"), ("AdmissionUnit", "int"),
+    ("SupplementalOxygenReceived", "int"),
+]
+YES_OR_NO = [(1065, "Yes"), (1066, "No")]
+
+
+def covid_assessment_export(src: Sources, cfg: ReportConfig = ReportConfig(), sites: Sites = None,
+                            dedupe: bool = True) -> DataFrame:
+    """Booster, verification, test and admission as known up to each assessment, at the patient's site."""
+    site = _at_sites(patients.patient_header(src, cfg).select("PatientPK", "SiteCode"), sites)
+    rows = _extract(src, cfg, covid.covid_assessments).join(site, "PatientPK", "inner")
+    out = rows.withColumns({
+        "ReceivedCOVID19Vaccine": decode("ReceivedCOVID19Vaccine", YES_OR_NO), "BoosterGiven": decode("BoosterGiven", YES_OR_NO),
+        "VaccineVerification": decode("VaccineVerification", [(covid.VERIFIED, "Yes")]),
+        "BoosterVaccine": decode(F.col("BoosterVaccine").cast("string"), VACCINES)})
+    return _finish(out, COVID_ASSESSMENT_EXPORT, "VisitID", True, dedupe)
+
+
 DEFAULTER_TRACING_EXPORT = [
     ("PatientPK", "bigint"), ("SiteCode", "int"), ("PatientID", "string"), ("FacilityName", "string"),
     ("VisitID", "bigint"), ("VisitDate", "timestamp_ntz"), ("EncounterId", "bigint"),
@@ -471,6 +492,7 @@ DOCKETS = {
     "labs_export": labs_export,
     "baselines_export": baselines_export,
     "covid_export": covid_export,
+    "covid_assessment_export": covid_assessment_export,
     "defaulter_tracing_export": defaulter_tracing_export,
     "gbv_screening_export": gbv_screening_export,
     "adherence_counselling_export": adherence_counselling_export,

@@ -27,7 +27,7 @@ from sparkcare.operators.obs import (
     yes_no_flag,
 )
 from sparkcare.operators.selection import drop_empty, pseudonym
-from sparkcare.operators.windows import running
+from sparkcare.operators.windows import highest_so_far, running
 from sparkcare.plans.patients import patient_header
 from sparkcare.sources.loader import Sources
 from sparkcare.sources.sinks import conform
@@ -121,14 +121,16 @@ TB_SCREENING_COLUMNS = [
 ]
 
 
-def timeline_visits(src: Sources, cfg: ReportConfig, rows: DataFrame) -> DataFrame:
-    """Distinct timeline rows of patients in the extract at mapped sites, with header columns."""
+def timeline_rows(src: Sources, cfg: ReportConfig, rows: DataFrame) -> DataFrame:
+    """Timeline rows of patients in the extract at mapped sites, with header columns."""
     header = patient_header(src, cfg).select("PatientPK", "PatientID")
-    return (
-        rows.distinct()
-        .join(header, F.col("person_id") == header["PatientPK"], "inner")
+    return rows.join(header, F.col("person_id") == header["PatientPK"], "inner") \
         .join(mapped_sites(src["locations"]), "location_id", "inner")
-    )
+
+
+def timeline_visits(src: Sources, cfg: ReportConfig, rows: DataFrame) -> DataFrame:
+    """``timeline_rows`` without repeats, which are removed only after unwanted patients are gone."""
+    return timeline_rows(src, cfg, rows).distinct()
 
 
 def _tb_results() -> list[Column]:
@@ -154,9 +156,9 @@ def tb_screening_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> Da
         has_answer(9742, 1065).alias("_evaluated"),
         coded_label(8292, TB_SCREENING).alias("TBScreening"),
     ])
-    joined = rows.join(piv, "encounter_id", "left")
-    joined = running(joined, "person_id", ["encounter_datetime", "encounter_id", "date_created"],
-                     {"EverOnIPT": ("max", F.col("on_ipt"))})
+    order = ["encounter_datetime", "encounter_id", "date_created"]
+    timeline = timeline_rows(src, cfg, hs.select("person_id", "location_id", "on_ipt", *order))
+    joined = highest_so_far(rows.join(piv, "encounter_id", "left"), timeline, "person_id", order, "on_ipt", "EverOnIPT")
     out = joined.select(
         "PatientPK", pseudonym("PatientPK").alias("PatientPKHash"), "SiteCode", "PatientID",
         pseudonym("PatientID").alias("PatientIDHash"), F.lit(cfg.emr).alias("Emr"),
@@ -245,9 +247,7 @@ def adherence_counselling_extract(src: Sources, cfg: ReportConfig = ReportConfig
               .when(on_110 & F.col("_s2"), 2).when(on_110 & F.col("_s1"), 1))
     rows = running(rows, "PatientPK", ["VisitDate", "VisitID"], {
         "SessionNumber": ("last", marker),
-    })
-    rows = running(rows, "PatientPK", ["VisitDate", "VisitID"], {
-        "FirstSessionDate": ("min", F.when(F.col("SessionNumber").isNotNull(), F.col("VisitDate"))),
+        "FirstSessionDate": ("min", F.when(marker.isNotNull(), F.col("VisitDate"))),
     })
     out = rows.withColumn("DateCreated", F.lit(cfg.run_ts))
     return conform(out, ADHERENCE_COLUMNS)

@@ -37,6 +37,13 @@ def _visits(src: Sources, people: DataFrame) -> DataFrame:
     return enc.join(people, "person_id", "left_semi")
 
 
+def residences(src: Sources) -> DataFrame:
+    """person_id -> county and sub-county of the latest non-voided address; blank parts are null."""
+    latest = top_per_key(src["person_address"].filter(F.col("voided") == 0), "person_id", ["date_created", "person_address_id"])
+    return latest.select("person_id", *[F.nullif(F.trim(part), F.lit("")).alias(name) for part, name in (
+        ("address1", "PatientResidentCounty"), ("address2", "PatientResidentSubCounty"))])
+
+
 MNCH_PATIENTS_COLUMNS = [
     ("Pkv", "string"), ("PatientPK", "bigint"), ("SiteCode", "int"), ("PatientMNCH_ID", "string"),
     ("EncounterID", "bigint"), ("VisitDate", "timestamp_ntz"), ("PatientHEI_ID", "string"), ("Emr", "string"),
@@ -50,7 +57,7 @@ MNCH_PATIENTS_COLUMNS = [
 def mnch_patients_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """One row per MNCH patient whose latest visit is at a mapped site.
 
-    Residence is left empty: the feeds carry no person address.
+    Residence is the county and sub-county of the person's latest address.
     """
     people = mnch_people(src)
     visits = _visits(src, people)
@@ -64,6 +71,7 @@ def mnch_patients_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> D
         .join(linkage_keys(src), "person_id", "left")
         .join(identifiers(src), "person_id", "left")
         .join(attributes(src), "person_id", "left")
+        .join(residences(src), "person_id", "left")
     )
     out = rows.select(
         "Pkv", F.col("person_id").alias("PatientPK"), "SiteCode", F.col("mnch_id").alias("PatientMNCH_ID"),
@@ -71,7 +79,7 @@ def mnch_patients_extract(src: Sources, cfg: ReportConfig = ReportConfig()) -> D
         F.col("infant_id").alias("PatientHEI_ID"), F.lit(cfg.emr).alias("Emr"),
         F.lit(cfg.project).alias("Project"), "FacilityName", F.col("gender").alias("Gender"),
         F.col("birthdate").alias("DOB"), "FirstEnrollmentAtMNCH", F.col("occupation").alias("Occupation"),
-        F.col("education").alias("EducationLevel"), F.lit(cfg.run_ts).alias("DateCreated"),
+        F.col("education").alias("EducationLevel"), "PatientResidentCounty", "PatientResidentSubCounty", F.lit(cfg.run_ts).alias("DateCreated"),
     )
     return conform(out, MNCH_PATIENTS_COLUMNS)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import at_midnight, soundex
 from sparkcare.operators.aggregates import top_per_key
-from sparkcare.operators.dimensions import concept_names, site_map
+from sparkcare.operators.dimensions import bounded_broadcast, concept_names, site_map
 from sparkcare.operators.selection import TRANSIT_VISIT_TYPES, care_status, repair_dates
+from sparkcare.session import checkpointed
 from sparkcare.sources.loader import Sources
 
 # Person attribute and identifier type codes.
@@ -214,10 +215,11 @@ def regimen_names(src: Sources) -> DataFrame:
 def with_regimen_names(df: DataFrame, src: Sources, codes_col: str, out: str) -> DataFrame:
     """Add ``out`` = regimen names of ``codes_col`` (NULL when the codes are NULL).
 
-    The names table joins with its own column names and is renamed after
-    the join, so several lookups in one plan share one build of it.
+    Many rows share few regimens, so a join by their text would put all
+    patients on one regimen in one task. The names are written once and
+    broadcast if there are as few of them as expected.
     """
-    names = regimen_names(src).alias("_regimen")
+    names = src.memo("regimen_lookup", lambda: bounded_broadcast(checkpointed(regimen_names(src)))).alias("_regimen")
     joined = df.join(names, F.col(codes_col) == F.col("_regimen.codes"), "left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col("_regimen.names").alias(out))
 

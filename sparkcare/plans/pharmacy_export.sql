@@ -50,37 +50,22 @@ WITH latest AS (
     FROM reg_codes c LEFT JOIN reg_items it ON it.codes = c.codes
     LEFT JOIN drug_names d ON d.concept_id = TRY_CAST(it.item AS INTEGER)
     GROUP BY c.codes
-), rows AS (
-    SELECT * FROM (SELECT DISTINCT hs.* FROM hiv_summary hs
-          JOIN header h ON h.PatientPK = hs.person_id
-          JOIN sites s ON s.location_id = hs.location_id
-          WHERE hs.cur_arv_meds IS NOT NULL) hs
-    QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY date_created DESC NULLS LAST,
-        hs.person_id DESC NULLS LAST, hs.encounter_datetime DESC NULLS LAST, hs.encounter_type DESC
-        NULLS LAST, hs.visit_type DESC NULLS LAST, hs.location_id DESC NULLS LAST,
-        hs.last_non_transit_location_id DESC NULLS LAST, hs.is_clinical_encounter DESC NULLS LAST,
-        hs.next_clinical_datetime_hiv DESC NULLS LAST, hs.enrollment_date DESC NULLS LAST, hs.rtc_date
-        DESC NULLS LAST, hs.death_date DESC NULLS LAST, hs.transfer_out_date DESC NULLS LAST,
-        hs.patient_care_status DESC NULLS LAST, hs.scheduled_visit DESC NULLS LAST, hs.arv_first_regimen
-        DESC NULLS LAST, hs.arv_first_regimen_start_date DESC NULLS LAST, hs.arv_start_date DESC NULLS
-        LAST, hs.cur_arv_meds DESC NULLS LAST, hs.cur_arv_line DESC NULLS LAST, hs.cur_arv_line_strict
-        DESC NULLS LAST, hs.cur_arv_adherence DESC NULLS LAST, hs.cur_who_stage DESC NULLS LAST,
-        hs.height DESC NULLS LAST, hs.weight DESC NULLS LAST, hs.edd DESC NULLS LAST, hs.is_pregnant
-        DESC NULLS LAST, hs.is_mother_breastfeeding DESC NULLS LAST, hs.vl_1 DESC NULLS LAST,
-        hs.vl_1_date DESC NULLS LAST, hs.vl_2 DESC NULLS LAST, hs.vl_2_date DESC NULLS LAST, hs.cd4_1
-        DESC NULLS LAST, hs.cd4_1_date DESC NULLS LAST, hs.on_ipt DESC NULLS LAST, hs.ipt_stop_date DESC
-        NULLS LAST, hs.on_tb_tx DESC NULLS LAST, hs.tb_tx_start_date DESC NULLS LAST,
-        hs.tb_tx_stop_reason DESC NULLS LAST) = 1
-), x AS (
+), dispensed AS (
     SELECT h.PatientPK, s.SiteCode, h.PatientID, 'EMR' AS Emr, 'HIV Care Reporting' AS Project, s.FacilityName,
            r.encounter_id AS VisitID, g.names AS Drug, 'Government' AS Provider, r.encounter_datetime AS DispenseDate,
            CAST(datediff('day', CAST(r.encounter_datetime AS DATE), CAST(r.rtc_date AS DATE)) AS INTEGER) AS Duration,
            r.rtc_date AS ExpectedReturn, 'HIV Treatment' AS TreatmentType, CAST(NULL AS VARCHAR) AS RegimenLine,
-           TIMESTAMP '2024-07-01 00:00:00' AS DateCreated
-    FROM rows r
+           TIMESTAMP '2024-07-01 00:00:00' AS DateCreated, r.date_created
+    FROM hiv_summary r
     JOIN header h ON h.PatientPK = r.person_id
     JOIN sites s ON s.location_id = r.location_id
     LEFT JOIN regimen g ON g.codes = r.cur_arv_meds
+    WHERE r.cur_arv_meds IS NOT NULL
+), chosen AS (
+    SELECT * EXCLUDE (date_created) FROM dispensed
+    QUALIFY row_number() OVER (PARTITION BY VisitID ORDER BY date_created DESC NULLS LAST, PatientPK NULLS FIRST,
+        SiteCode NULLS FIRST, PatientID NULLS FIRST, FacilityName NULLS FIRST, Drug NULLS FIRST,
+        DispenseDate NULLS FIRST, Duration NULLS FIRST, ExpectedReturn NULLS FIRST) = 1
 ), y AS (
     SELECT PatientPK,
        SiteCode,
@@ -94,7 +79,7 @@ WITH latest AS (
        coalesce(ExpectedReturn, DispenseDate + INTERVAL 21 DAY) AS ExpectedReturn,
        TreatmentType,
        RegimenLine
-    FROM x
+    FROM chosen
     WHERE CAST(DispenseDate AS DATE) >= DATE '1997-01-01'
 )
 SELECT * FROM y

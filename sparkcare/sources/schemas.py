@@ -91,6 +91,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("vl_suppressed_12_month_cohort", I), ("days_since_rtc_date", I),
         ("enrollment_date", D), ("rtc_date", D), ("death_date", D),
     ),
+    "person_address": _schema(
+        ("person_address_id", L), ("person_id", L), ("address1", S), ("address2", S), ("voided", I), ("date_created", TS),
+    ),
     "appointments": _schema(
         ("encounter_id", L), ("person_id", L), ("program_id", I), ("encounter_datetime", TS),
         ("location_id", I), ("is_clinical", I), ("next_clinical_encounter_datetime", TS),

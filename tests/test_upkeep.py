@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import whole_number_text
 from sparkcare.operators.obs import unpack_obs
+from sparkcare.plans.clinical import pharmacy_extract, visits_extract
 from sparkcare.plans.delivery import write_docket
+from sparkcare.plans.forms import tb_screening_extract
 from sparkcare.plans.indicators import month_ends
 from sparkcare.plans.patients import care_status_counts, patients_extract
 from sparkcare.plans.refresh import patients_table, refresh_patients, source_watermark
@@ -80,3 +82,17 @@ def test_month_ends():
 def test_care_status_reads_few_timeline_columns(spark, sf001):
     plan = care_status_counts(Sources(spark, sf001), CFG)._jdf.queryExecution().executedPlan().toString()
     assert "cur_arv_meds" not in plan and "vl_1" not in plan
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_visits_are_not_shuffled_by_regimen(spark, sf001):
+    for extract in (visits_extract, pharmacy_extract, patients_extract):
+        plan = plan_of(extract(Sources(spark, sf001), CFG))
+        assert "hashpartitioning(cur_arv_meds" not in plan and "hashpartitioning(arv_first_regimen" not in plan
+
+
+def test_tb_screening_writes_nothing_to_disk(spark, sf001):
+    assert "ExistingRDD" not in plan_of(tb_screening_extract(Sources(spark, sf001), CFG))
