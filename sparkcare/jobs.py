@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkcare.config import Period, ReportConfig
 from sparkcare.plans import baselines, calendar, clinical, covid, exports, forms, indicators, mnch
 from sparkcare.plans import patients, registrations, snapshots
-from sparkcare.plans import delivery, extract_tables, refresh
+from sparkcare.plans import delivery, extract_tables, followup, quality, refresh
 from sparkcare.operators.obs import pack_obs
 from sparkcare.session import work_dir
 from sparkcare.sources.loader import Sources, load_sources
@@ -371,3 +371,26 @@ def extracts_incremental_refresh(spark: SparkSession, location: str) -> DataFram
     root = work_dir(spark, "extract-tables")
     extract_tables.refresh_extracts(src.as_of(refresh.DEFAULT_WATERMARK), root, refresh.previous_run(CFG))
     return extract_tables.refresh_extracts(_src(spark, location), root, CFG)
+
+
+# Care over time, and checks of the sources ---------------------------------
+
+def care_interruptions(spark: SparkSession, location: str) -> DataFrame:
+    return followup.care_interruptions(_src(spark, location))
+
+
+def care_status_history(spark: SparkSession, location: str) -> DataFrame:
+    return followup.care_status_history(_src(spark, location))
+
+
+def viral_load_followup(spark: SparkSession, location: str) -> DataFrame:
+    return followup.viral_load_followup(_src(spark, location), CFG)
+
+
+def infant_hiv_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return followup.infant_hiv_outcomes(_src(spark, location))
+
+
+def source_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Sets faulty encounters and observations aside and returns their faults."""
+    return quality.source_quarantine(_src(spark, location), work_dir(spark, "checked-sources"))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["locations", "concepts", "person", "person_name", "person_attribute", "patient_identifier",
-          "patient_program", "encounter", "obs", "hiv_summary", "lab_obs", "monthly_snapshots"]
+          "patient_program", "encounter", "obs", "hiv_summary", "lab_obs", "monthly_snapshots", "hei_summary"]
 
 
 def duck(location: str):
