@@ -14,13 +14,15 @@ other up to the text without a blank line belong to it, as does the heading
 before it.
 
 Pages with an ``article`` or ``main`` element hold their text there, and all
-of it is kept. Null and empty pages have an empty text.
+of it is kept; one without text, or inside a part that is removed, does not
+count. Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 #: Lines per window, and the blank lines that a removed part leaves; as many, so that sums reach zero.
 WINDOW = 3
 
-_COMMENT_OR_CODE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b"
+_COMMENT_OR_CODE = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b"
                               r".*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z!?][^>]*\Z")
 _ATTRIBUTES = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_LINK = re.compile(r"(?:^|\s)href\b", re.I)
 _NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 #: Elements that never hold article text.
@@ -47,6 +50,8 @@ ASIDE_NAMES = frozenset(
     "newsletter notice notices pagination popup promo related respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget comment-list cookie-banner cookie-notice related-posts "
     "share-buttons site-footer site-header social-links".split())
+#: Beginnings of such names that say enough: ``ad-slot``, ``comments-area``.
+ASIDE_BEGINNINGS = frozenset("ad ads advert comment comments cookie newsletter sponsored".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Elements inside a line of text; all others begin a new line.
 INLINE_TAGS = frozenset(
@@ -74,8 +79,6 @@ IMPLIED_ENDS = dict.fromkeys(
     ("dd", "dt"), (frozenset(("dd", "dt", "p")), _LISTS)) | dict.fromkeys(
     ("td", "th"), (frozenset(("td", "th")), _TABLE)) | dict.fromkeys(("tr",), (frozenset(("tr", "td", "th", "caption")), _TABLE)) | dict.fromkeys(
     ("tbody", "tfoot", "thead"), (frozenset("tbody tfoot thead tr td th caption".split()), _TABLE))
-#: Open elements that are searched for one that ends; browsers nest no deeper.
-DEEPEST = 512
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -87,12 +90,14 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "style" and _NO_DISPLAY.search(value):
             return True
-        if name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(value.lower().split()):
-            return True
+        if name in ("class", "id", "role"):
+            names = value.lower().split()
+            if not ASIDE_NAMES.isdisjoint(names) or not ASIDE_BEGINNINGS.isdisjoint(n.split("-")[0] for n in names):
+                return True
     return False
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
+def page_lines(html: str, article_tags: frozenset[str] = ARTICLE_TAGS) -> tuple[list[str], list[int], set[int], bool]:
     """The page's blocks as lines, with blank lines between its parts and for removed ones.
 
     Also the lines' text lengths without links, the places of headings, and
@@ -106,7 +111,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
     linked = 0  # characters of the line that are link text
     in_link = False
     opened: list[str] = []  # open elements; inline ones only if they are removed or inside such
-    counts: Counter[str] = Counter()  # of their names
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where each name stands in ``opened``
     removed = article = -1  # places in ``opened`` of the element being removed and of the outermost article
     boxed = False  # whether a box has just begun: if a block follows, it is no paragraph
     articles = False  # whether the page has any
@@ -127,7 +132,9 @@ def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
     def close(place: int) -> None:
         """End the open element at ``place`` and all inside it."""
         nonlocal removed, article
-        counts.subtract(opened[place:])
+        for name in opened[place:]:
+            if name:
+                places[name].pop()
         del opened[place:]
         if removed >= place:
             removed = -1
@@ -145,38 +152,41 @@ def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
             continue
         inline = tag in INLINE_TAGS
         if match[1]:
-            if counts[tag] > 0:
-                place = next(i for i in range(len(opened) - 1, -1, -1) if opened[i] == tag)
+            if places[tag]:
+                place = places[tag][-1]
                 if not inline or place == len(opened) - 1:
                     close(place)
                 else:  # blocks that began inside it stay open
-                    counts[tag] -= 1
-                    del opened[place]
+                    places[tag].pop()
+                    opened[place] = ""
                     removed = -1 if place == removed else removed
         else:
             ended, bounds = IMPLIED_ENDS.get(tag, ((), ()))
-            if any(counts[name] > 0 for name in ended):
-                for place in range(len(opened) - 1, max(len(opened) - DEEPEST, 0) - 1, -1):
-                    if opened[place] in bounds and opened[place] not in ended:
-                        break
-                    if opened[place] in ended:
-                        close(place)
-            if tag in ARTICLE_TAGS and article < 0:
+            if any(places[name] for name in ended):
+                bound = max((places[name][-1] for name in bounds if name not in ended and places[name]), default=-1)
+                inside = [found[bisect(found, bound)] for found in map(places.get, ended) if found and found[-1] > bound]
+                if inside:
+                    close(min(inside))
+            if removed >= 0 and tag in article_tags and opened[removed] == "form":  # some sites wrap all of a page in one
+                removed = -1
+            if tag in article_tags and article < 0 and removed < 0:
                 end_line()
                 if not articles:  # what precedes the article is no part of it
                     lines.clear()
                     lengths.clear()
-                articles, article, removed = True, len(opened), -1
+                articles, article = True, len(opened)
             elif removed < 0 and tag not in VOID_TAGS and _is_aside(tag, match[3], article >= 0):
                 end_line(WINDOW)
                 removed = len(opened)
             if tag not in VOID_TAGS and (removed >= 0 or not inline):
+                places[tag].append(len(opened))
                 opened.append(tag)
-                counts[tag] += 1
         if removed >= 0:
             continue
+        if match[1] and not inline:
+            in_link = False  # a link left open ends with its block
         if tag == "a":
-            in_link = not match[1]
+            in_link = not match[1] and _LINK.search(match[3]) is not None
         elif tag in ("br", "td", "th"):
             line.append(" ")
         elif not inline:
@@ -196,6 +206,8 @@ def page_lines(html: str) -> tuple[list[str], list[int], set[int], bool]:
 def main_text(html: str | None) -> str:
     """Lines between surge and dive, joined by newlines."""
     lines, lengths, headings, articles = page_lines(html or "")
+    if articles and not any(lines):
+        lines, lengths, headings, articles = page_lines(html, frozenset())
     own = np.array(lengths, np.int64)
     if not articles:
         if not own.any():
