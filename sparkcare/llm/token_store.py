@@ -83,11 +83,16 @@ def _encoder(path: str) -> TextEncoder:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, width: str, id_col: str, text: str) -> bytes:
-    """A dictionary for id arrays, from the documents whose ids have the lowest hashes."""
+    """A dictionary for id arrays, from the documents whose ids have the lowest hashes.
+
+    Only slices of about as many documents as are wanted leave the tasks.
+    """
+    key = F.xxhash64(id_col)
+    bound = -2 ** 63 + min(2 ** 64 - 1, 2 ** 64 * 2 * SAMPLE_DOCS // max(docs.count(), 1))
     places = F.greatest(F.length(text) - SAMPLE_CHARS + 1, F.lit(1))
     start = (F.pmod(F.xxhash64(F.lit("start"), id_col), places) + 1).cast("int")
-    sample = (docs.where(F.length(text) > 0).orderBy(F.xxhash64(id_col))
-              .select(F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text")).limit(SAMPLE_DOCS))
+    sample = (docs.where((F.length(text) > 0) & (key <= bound)).select(key.alias("key"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
+              .orderBy("key", "text").limit(SAMPLE_DOCS))
     samples = [ids.astype(width).tobytes() for ids in _encoder(tokenizer_path).encode([r.text for r in sample.collect()])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
