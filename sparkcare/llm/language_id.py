@@ -33,8 +33,9 @@ TABLE_CODES = 1 << 23
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Which code points are letters or marks on them."""
-    return np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)), bool, 0x110000)
+    """For each code point 2 if it is a letter, 1 if a mark on one, else 0."""
+    kinds = {"L": 2, "M": 1}
+    return np.fromiter((kinds.get(unicodedata.category(chr(i))[0], 0) for i in range(0x110000)), np.int8, 0x110000)
 
 
 @lru_cache(maxsize=100_000)
@@ -45,7 +46,10 @@ def _letter_vector(code: int, dimensions: int) -> np.ndarray:
 def _codes(text: str | None) -> np.ndarray:
     """Code points of the letters, with one 0 around and between words; empty if there are none."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(_letters()[codes], codes, 0)
+    kinds = _letters()[codes]
+    if not (kinds == 2).any():
+        return codes[:0]
+    codes = np.where(kinds, codes, 0)
     codes = np.concatenate([[0], codes, [0]]).astype(np.uint32)
     codes = codes[(codes != 0) | np.concatenate([[True], codes[:-1] != 0])]
     return codes if len(codes) > 1 else codes[:0]

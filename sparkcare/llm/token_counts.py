@@ -37,8 +37,9 @@ COUNTED = 500_000
 
 #: Letter runs, single digits and runs of signs; the tokenizer cuts at each of these bounds too.
 _PARTS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+").findall
-#: Characters that Unicode versions class differently, and ' and < of contractions and special tokens.
-_WHOLE = regex.compile(r"[\p{Cn}'<]").search
+#: Characters that Unicode versions class differently, ' and < of contractions and special tokens, and the
+#: one letter that becomes two characters in lower case.
+_WHOLE = regex.compile(r"[\p{Cn}'<\u0130]").search
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
