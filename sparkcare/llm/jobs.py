@@ -101,8 +101,7 @@ def document_bpe(spark: SparkSession, location: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """A toxicity score for each document, learnt from labelled ones not held out."""
     docs = table(spark, location, "documents")
-    labels = table(spark, location, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").where(~is_held_out()).join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~is_held_out()), table(spark, location, "labels"))
     return docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

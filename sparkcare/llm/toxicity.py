@@ -20,10 +20,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcare.llm.pieces import PieceCache
+from sparkcare.session import checkpointed
 
 #: Groups of terms that may stand for each other.
 IDENTITY_TERMS = (
@@ -62,6 +65,11 @@ def _features(keep: frozenset[int] | None = None) -> PieceCache:
     return PieceCache(lambda text: list(set(text.split())), lambda chunk: _WORDS(chunk.lower()), encode, _distinct)
 
 
+def _packed(features: frozenset[int]) -> np.ndarray:
+    """Sorted hashes in a fifth of the memory that as many Python numbers take."""
+    return np.sort(np.fromiter(features, np.int64, len(features)))
+
+
 class IdentitySwap:
     """Replaces identity terms by the next term of their group."""
 
@@ -73,16 +81,28 @@ class IdentitySwap:
         return self.pattern.sub(lambda m: self.other[m[0].lower()], text) if self.pattern else text
 
 
+@dataclass(frozen=True)
+class FeatureSets:
+    """The feature hashes of several texts, end to end, and how many each text has."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray) -> FeatureSets:
+        """From an Arrow column of lists, without a Python object for each hash."""
+        lists = column.combine_chunks()
+        return cls(lists.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
+
+
 class _Rows:
     """A sparse matrix of ones, by the places of its columns."""
 
-    def __init__(self, rows: list[np.ndarray], columns: np.ndarray):
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        flat = np.concatenate([np.zeros(0, np.int64), *rows])
-        at = np.minimum(np.searchsorted(columns, flat), max(len(columns) - 1, 0))
-        known = columns[at] == flat if len(columns) else np.zeros(len(flat), bool)
-        self.row, self.column = np.repeat(np.arange(len(rows)), lengths)[known], at[known]
-        self.shape = len(rows), len(columns)
+    def __init__(self, sets: FeatureSets, columns: np.ndarray):
+        at = np.minimum(np.searchsorted(columns, sets.hashes), max(len(columns) - 1, 0))
+        known = columns[at] == sets.hashes if len(columns) else np.zeros(len(at), bool)
+        self.row, self.column = np.repeat(np.arange(len(sets.sizes)), sets.sizes)[known], at[known]
+        self.shape = len(sets.sizes), len(columns)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.shape[0])
@@ -91,19 +111,19 @@ class _Rows:
         return np.bincount(self.column, values[self.row], self.shape[1])
 
 
-def fit_weights(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]],
+def fit_weights(texts: FeatureSets, labels: np.ndarray, with_terms: FeatureSets, swapped: FeatureSets,
                 size_penalty: float = SIZE_PENALTY, swap_penalty: float = SWAP_PENALTY,
                 steps: int = STEPS) -> tuple[dict[int, float], float]:
     """Feature weights and offset by accelerated proximal gradient steps.
 
-    rows:   feature hashes of each text
-    labels: from 0 to 1, the share of a text's labels that call it toxic
-    pairs:  features of texts with identity terms, before and after the swap
+    labels:     from 0 to 1, the share of a text's labels that call it toxic
+    with_terms: features of texts with identity terms, and in ``swapped`` after the swap
     """
+    count, pairs = len(labels), len(swapped.sizes)
     positive = max(labels.sum(), 1)
     negative = max(len(labels) - labels.sum(), 1)
-    features, inverse = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]), return_inverse=True)
-    toxic = np.repeat(labels, [len(r) for r in rows]).astype(float)
+    features, inverse = np.unique(texts.hashes, return_inverse=True)
+    toxic = np.repeat(labels, texts.sizes).astype(float)
     in_toxic = np.bincount(inverse, toxic, len(features))
     in_all = np.bincount(inverse, minlength=len(features))
     in_clean = in_all - in_toxic
@@ -112,19 +132,18 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np
     told = np.flatnonzero(in_all >= min(LEAST_TEXTS, positive))
     columns = np.sort(features[told[np.argsort(-gap[told], kind="stable")[:FEATURES]]])
 
-    x = _Rows(rows, columns)
-    before, after = _Rows([a for a, _ in pairs], columns), _Rows([b for _, b in pairs], columns)
+    x, before, after = (_Rows(sets, columns) for sets in (texts, with_terms, swapped))
     # The steepest curvature bounds the step; a few power iterations find it.
     probe = np.ones(len(columns))
     for _ in range(10):
-        probe = x.back(x.dot(probe)) / len(rows)
+        probe = x.back(x.dot(probe)) / count
         curve = np.linalg.norm(probe)
         probe = probe / max(curve, 1e-9)
     change = np.ones(len(columns))
     swing = 0.0
     for _ in range(10 if pairs else 0):
         moved = after.dot(change) - before.dot(change)
-        change = (after.back(moved) - before.back(moved)) / len(pairs)
+        change = (after.back(moved) - before.back(moved)) / pairs
         swing = np.linalg.norm(change)
         change = change / max(swing, 1e-9)
     step = 1 / (0.3 * curve + 0.3 + 2.2 * swap_penalty * swing)
@@ -133,11 +152,11 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np
     offset = offset_ahead = float(np.log(positive / negative))
     pace = 1.0
     for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x.dot(ahead) + offset_ahead, -30, 30))) - labels) / len(rows)
+        error = (1 / (1 + np.exp(-np.clip(x.dot(ahead) + offset_ahead, -30, 30))) - labels) / count
         slope = x.back(error)
         if pairs:
             moved = after.dot(ahead) - before.dot(ahead)
-            slope = slope + 2 * swap_penalty * (after.back(moved) - before.back(moved)) / len(pairs)
+            slope = slope + 2 * swap_penalty * (after.back(moved) - before.back(moved)) / pairs
         new = ahead - step * slope
         new = np.sign(new) * np.maximum(np.abs(new) - step * size_penalty, 0)
         new_offset = offset_ahead - step * error.sum()
@@ -170,31 +189,34 @@ class ToxicityModel:
         return scores(text)
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", groups=IDENTITY_TERMS,
-                   training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit the model to texts labelled 0 or 1; rows without text or label are passed over.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                   groups=IDENTITY_TERMS, training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit the model to the documents that ``labels`` marks 0 or 1; rows without text or label are passed over.
 
-    Features are made by Spark; the fit runs where this is called, on at most
-    ``training_texts`` rows. Copies of a text count as one, labelled with
-    their mean, so that no text outweighs the others.
+    Documents meet their labels by the hash of their text, so texts are not
+    shuffled. Features are made by Spark; the fit runs where this is called, on
+    at most ``training_texts`` texts. Copies of a text count as one, labelled
+    with their mean, so that no text outweighs the others.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)").withColumn("key", F.xxhash64("text"))
-    lowest = rows.groupBy("key").agg(F.avg("label").alias("mean")).orderBy("key").limit(training_texts)
-    chosen = rows.join(F.broadcast(lowest), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("mean").alias("label"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("key")).where("text is not null")
+    marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    means = checkpointed(texts.select("doc_id", "key").join(marks, "doc_id").groupBy("key").agg(F.avg("label").alias("label")))
+    # Hashes are spread evenly: those below the bound are a few more than wanted.
+    bound = -2 ** 63 + min(2 ** 64 - 1, 2 ** 64 * (training_texts + 10 * int(training_texts ** 0.5) + 10) // max(means.count(), 1))
+    lowest = F.broadcast(means.where(F.col("key") <= bound).orderBy("key").limit(training_texts))
+    chosen = texts.select("key", "text").join(lowest, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("label").alias("label"))
 
     @F.pandas_udf("found array<bigint>, swapped array<bigint>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         cache, swap = _features(), IdentitySwap(groups)
         for texts in batches:
             other = [swap(t) for t in texts]
-            yield pd.DataFrame({"found": [sorted(f) for f in cache.values(texts)],
-                                "swapped": [None if a == b else sorted(f) for a, b, f in zip(texts, other, cache.values(other))]})
+            yield pd.DataFrame({"found": [_packed(f) for f in cache.values(texts)],
+                                "swapped": [None if a == b else _packed(f) for a, b, f in zip(texts, other, cache.values(other))]})
 
     found = chosen.select("label", features("text").alias("f")).select("label", "f.*").toArrow()
-    values = lambda name: [None if v is None else np.array(v, np.int64) for v in found[name].to_pylist()]
-    sets, swapped = values("found"), values("swapped")
-    if not sets:
+    if not found.num_rows:
         return ToxicityModel({}, -5.0)
-    pairs = [(a, b) for a, b in zip(sets, swapped) if b is not None]
-    return ToxicityModel(*fit_weights(sets, np.array(found["label"].to_pylist()), pairs))
+    changed = found.filter(found["swapped"].is_valid())
+    return ToxicityModel(*fit_weights(FeatureSets.of(found["found"]), found["label"].to_numpy(), FeatureSets.of(changed["found"]),
+                                      FeatureSets.of(changed["swapped"])))

@@ -9,7 +9,7 @@ from sparkcare.session import local_session
 
 #: Invented texts with what tables hold at their edges: nothing, blanks, signs, other scripts, very long words.
 ODD_TEXTS = [None, "", "  \n\t ", "a", "It's 12,5 o'clock.\n\nDON'T  stop!", "naïve café 日本語 テスト 🎉", "x" * 5000,
-             "a<|endoftext|>b", "one two three " * 2000, "ΣΑΣ İstanbul ½ x²", "a\x1cb a\xa0b", "tail \n",
+             "a<|endoftext|>b", "one two three " * 2000, "ΣΑΣ İstanbul, Kİ. ½ x²", "a\x1cb a\xa0b", "tail \n",
              "a\tb\tc\n\n", "a\tb\tc   d"]
 
 
