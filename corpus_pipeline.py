@@ -26,15 +26,14 @@ LEAST_LANGUAGE_SCORE = 0.15
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that a classifier, learnt from the labels, does not find toxic."""
-    labels = table(spark, location, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, table(spark, location, "labels"))
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents in a language that labelled documents are written in."""
-    found = docs.withColumn("found", learn_languages(docs).predict("text"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), learn_languages(docs).predict("text").alias("found"))
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
