@@ -296,7 +296,7 @@ def otz_visits_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def all_sites_raw_export(spark: SparkSession, location: str) -> DataFrame:
-    return delivery.all_sites_raw_summary(_src(spark, location), CFG)
+    return delivery.all_sites_export(_src(spark, location), CFG)
 
 
 def site_docket_delivery(spark: SparkSession, location: str) -> DataFrame:

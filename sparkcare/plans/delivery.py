@@ -99,12 +99,18 @@ def site_docket_delivery(src: Sources, cfg: ReportConfig, out: str, sites: Itera
     return result.filter(F.col("rows") > 0)
 
 
-def all_sites_raw(src: Sources, cfg: ReportConfig = ReportConfig()) -> dict[str, DataFrame]:
-    """Every docket for all sites without deduplication; pharmacy keeps same-site rows only."""
+def all_sites_dockets(src: Sources, cfg: ReportConfig = ReportConfig(), codes: bool = False, same_site_only: bool = True) -> dict[str, DataFrame]:
+    """Every docket for all sites with all its rows, none removed as repeats.
+
+    codes:          leave answers as the recorded codes instead of labels
+    same_site_only: keep dispensing records only at the patient's own site
+    """
     out = {}
     for name, build in exports.DOCKETS.items():
-        if name == "pharmacy_export":
-            out[name] = exports.pharmacy_export(src, cfg, None, same_site_only=True, dedupe=False)
+        if codes and name in exports.CODED_DOCKETS:
+            out[name] = exports.coded_docket(src, cfg, name)
+        elif name == "pharmacy_export":
+            out[name] = exports.pharmacy_export(src, cfg, None, same_site_only=same_site_only, dedupe=False)
         elif name == "facility_metrics_export":
             out[name] = build(src, cfg, None)
         else:
@@ -120,15 +126,20 @@ def pin_patients(src: Sources, cfg: ReportConfig) -> DataFrame:
     return src.memo(key, lambda: None)
 
 
-def all_sites_raw_summary(src: Sources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Rows per export and site of the all-site, undeduplicated dockets."""
+def all_sites_export(src: Sources, cfg: ReportConfig = ReportConfig(), codes: bool = True) -> DataFrame:
+    """The rows of all dockets at all sites in one table: (export, SiteCode, PatientPK, record).
+
+    ``record`` is the row as JSON under the docket's column names, without
+    empty fields. Indicators belong to a site and have no patient.
+    """
     pin_patients(src, cfg)
-    result = src.spark.createDataFrame([], SUMMARY_SCHEMA)
-    for name, df in all_sites_raw(src, cfg).items():
+    result = None
+    for name, df in all_sites_dockets(src, cfg, codes).items():
         df = _site_column(df)
-        result = result.unionByName(df.groupBy(F.col(SITE).cast("int").alias(SITE))
-                                    .agg(F.count(F.lit(1)).alias("rows"))
-                                    .select(F.lit(name).alias("export"), SITE, "rows"))
+        record = F.to_json(F.struct(*df.columns))
+        person = F.col("PatientPK") if "patientpk" in map(str.lower, df.columns) else F.lit(None)
+        rows = df.select(F.lit(name).alias("export"), F.col(SITE).cast("int").alias(SITE), person.cast("bigint").alias("PatientPK"), record.alias("record"))
+        result = rows if result is None else result.union(rows)
     return result
 
 

@@ -505,3 +505,27 @@ DOCKETS = {
     "adverse_events_export": adverse_events_export,
     "facility_metrics_export": facility_metrics_docket,
 }
+
+# Dockets that show labels: the extract that holds the codes behind them, and the docket's columns.
+CODED_DOCKETS = {
+    "covid_export": (covid.covid_vaccination_history, COVID_EXPORT),
+    "covid_assessment_export": (covid.covid_assessments, COVID_ASSESSMENT_EXPORT),
+    "gbv_screening_export": (forms.gbv_screening_extract, GBV_EXPORT),
+    "adherence_counselling_export": (forms.adherence_counselling_extract, ADHERENCE_EXPORT),
+    "depression_screening_export": (forms.depression_screening_extract, DEPRESSION_EXPORT),
+    "tb_screening_export": (forms.tb_screening_extract, TB_EXPORT),
+    "alcohol_screening_export": (forms.alcohol_screening_extract, ALCOHOL_EXPORT),
+    "contact_listing_export": (forms.contact_listing_extract, CONTACT_EXPORT),
+    "allergies_export": (forms.allergies_chronic_illness_extract, ALLERGIES_EXPORT),
+}
+# Docket columns whose codes have another name in the extract.
+CODE_NAMES = {"DrinkingAlcohol": "DrinkAlcohol", "MMSAScoreCategory": "MMSAScore"}
+
+
+def coded_docket(src: Sources, cfg: ReportConfig, name: str) -> DataFrame:
+    """All rows of a docket at all sites, with the recorded codes where the docket shows labels."""
+    build, columns = CODED_DOCKETS[name]
+    rows = _extract(src, cfg, build)
+    if name.startswith("covid"):  # reported at the patient's site, not at that of the assessment
+        rows = rows.drop("SiteCode").join(patients.patient_header(src, cfg).select("PatientPK", "SiteCode", "FacilityName"), "PatientPK")
+    return rows.select(*[F.col(CODE_NAMES.get(c, c)).cast(kind).alias(c) for c, kind in columns])

@@ -1,12 +1,15 @@
 """COVID-19 answers carried along a person's assessments, tied dispensing records and residence, with expected rows by hand."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from sparkcare.plans.clinical import pharmacy_extract
+from sparkcare.plans.clinical import labs_extract, pharmacy_extract
 from sparkcare.plans.covid import covid_assessments, covid_extract
+from sparkcare.plans.delivery import all_sites_export
 from sparkcare.plans.exports import covid_assessment_export
+from sparkcare.plans.forms import contact_listing_extract, tb_screening_extract
 from sparkcare.plans.mnch import mnch_patients_extract, residences
 from sparkcare.sources.loader import Sources
 from test_findings import frame
@@ -78,3 +81,21 @@ def test_residence_is_the_latest_address(spark, sf001):
     found = residences(Sources(spark, sf001, {"person_address": addresses})).orderBy("person_id").collect()
     assert [tuple(r) for r in found] == [(1, "NAIROBI", "Westlands"), (2, None, None)]
     assert mnch_patients_extract(Sources(spark, sf001)).filter("PatientResidentCounty is not null").count() > 0
+
+
+def test_all_sites_export_shows_codes_or_labels(spark, sf001):
+    src = assessed(spark, sf001)
+    def assessments(codes):
+        rows = all_sites_export(src, codes=codes).filter("export = 'covid_assessment_export'").collect()
+        return sorted((json.loads(r.record) | {"site": r.SiteCode, "person": r.PatientPK} for r in rows), key=lambda r: r["VisitID"])
+    coded, labelled = assessments(True), assessments(False)
+    assert [(r["BoosterGiven"], r.get("BoosterVaccine")) for r in coded] == [("1066", None)] * 2 + [("1065", "11903")] * 2
+    assert [(r["BoosterGiven"], r.get("BoosterVaccine")) for r in labelled] == [("No", None)] * 2 + [("Yes", "PFIZER")] * 2
+    assert all(r["site"] == r["SiteCode"] and r["person"] == r["PatientPK"] for r in coded + labelled)
+
+
+def test_all_sites_export_leaves_out_no_row(spark, sf001):
+    src = Sources(spark, sf001)
+    counts = {r.export: r["count"] for r in all_sites_export(src).groupBy("export").count().collect()}
+    for name, build in (("labs_export", labs_extract), ("contact_listing_export", contact_listing_extract), ("tb_screening_export", tb_screening_extract)):
+        assert counts[name] == build(src).count()
