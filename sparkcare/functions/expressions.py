@@ -102,12 +102,3 @@ def add_days(c: str | Column, days: int) -> Column:
 def full_days(start: str | Column, end: str | Column) -> Column:
     """Complete 24-hour periods from start to end (negative when end is earlier)."""
     return F.timestamp_diff("DAY", col(start), col(end))
-
-
-def blank_to_null(c: str | Column) -> Column:
-    v = col(c)
-    return F.when(v == "", None).otherwise(v)
-
-
-def typed_null(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)

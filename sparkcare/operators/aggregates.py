@@ -73,17 +73,6 @@ def sorted_label_list(label: Column, sep: str) -> Column:
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
 
 
-def ordered_text_list(value: Column, order: Column, sep: str) -> Column:
-    """Aggregate: non-null values in ``order`` joined by ``sep``; NULL if none."""
-    arr = F.array_sort(F.collect_list(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))))
-    return F.when(F.size(arr) > 0, F.array_join(F.transform(arr, lambda x: x["v"]), sep))
-
-
-def first_by(value: Column, order: Column) -> Column:
-    """Aggregate: value of the row with the smallest order (rows with NULL order skipped)."""
-    return F.min_by(value, order)
-
-
 def union_keys(*frames: DataFrame, name: str = "person_id") -> DataFrame:
     """Distinct union of one-column key sets."""
     out = None

@@ -4,15 +4,12 @@ pharmacy, labs and the adverse-event placeholder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
 from sparkcare.functions.expressions import UNKNOWN_DATE, EARLIEST_REPORTABLE, add_days, at_midnight, round_int
 from sparkcare.operators.aggregates import sorted_label_list
-from sparkcare.operators.dimensions import mapped_sites
 from sparkcare.operators.obs import first_answer, form_answers, has_answer
 from sparkcare.operators.selection import decode
 from sparkcare.plans.forms import timeline_rows, timeline_visits
