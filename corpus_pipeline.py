@@ -17,6 +17,7 @@ from sparkcare.llm.jobs import TOXIC_FROM, is_contaminated, table, words_in_pass
 from sparkcare.llm.language_id import UNKNOWN, learn_languages
 from sparkcare.llm.ngram_join import link_documents
 from sparkcare.llm.toxicity import learn_toxicity
+from sparkcare.operators.aggregates import one_per_key
 from sparkcare.session import work_dir
 
 #: Texts less similar to every known language are no prose. Unrelated vectors have a similarity of 0.044 at
@@ -39,18 +40,19 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group linked by five-word shingles with a similarity of 0.8.
 
-    The one with the smallest id stays, and one row of it. Documents without
-    an id cannot be told apart and stay.
+    The one with the smallest id stays. Of rows that repeat its id and text the
+    smallest stays; other texts under the same id do too. Documents without an
+    id cannot be told apart and stay.
     """
     first = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+    return one_per_key(docs.join(first, "doc_id", "left_semi").select(*docs.columns), ["doc_id", "text"]).union(
         docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = find_passages(docs, table(spark, location, "benchmark"))
-    return found.where(~is_contaminated(F.col("passages.n_words"), words_in_passages())).select(*docs.columns)
+    found = find_passages(docs.select("text", F.struct("*").alias("doc")), table(spark, location, "benchmark"))
+    return found.where(~is_contaminated(F.col("passages.n_words"), words_in_passages())).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
