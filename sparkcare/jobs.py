@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkcare.config import Period, ReportConfig
 from sparkcare.plans import baselines, calendar, clinical, covid, exports, forms, indicators, mnch
 from sparkcare.plans import patients, registrations, snapshots
-from sparkcare.plans import delivery, extract_tables, followup, quality, refresh
+from sparkcare.plans import delivery, docket_changes, extract_tables, followup, quality, refresh
 from sparkcare.operators.obs import pack_obs
 from sparkcare.session import work_dir
 from sparkcare.sources.loader import Sources, load_sources
@@ -394,3 +394,7 @@ def infant_hiv_outcomes(spark: SparkSession, location: str) -> DataFrame:
 def source_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Sets faulty encounters and observations aside and returns their faults."""
     return quality.source_quarantine(_src(spark, location), work_dir(spark, "checked-sources"))
+
+
+def site_docket_changes(spark: SparkSession, location: str) -> DataFrame:
+    return docket_changes.site_docket_changes(_src(spark, location), CFG, work_dir(spark, "docket-changes"))

@@ -32,7 +32,7 @@ SITE = "SiteCode"
 SITE_ALIASES = ("SiteCode", "siteCode")
 
 
-def _site_column(df: DataFrame) -> DataFrame:
+def site_column(df: DataFrame) -> DataFrame:
     """Name the docket's site column SiteCode for the folder layout."""
     for c in SITE_ALIASES:
         if c in df.columns and c != SITE:
@@ -46,7 +46,7 @@ def write_docket(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     Rows are clustered by site before the write so each site folder gets
     few files; adaptive execution splits a large site over several tasks.
     """
-    df = _site_column(df)
+    df = site_column(df)
     writer = df.hint("rebalance", F.col(SITE)).write.mode("overwrite").partitionBy(SITE).format(fmt)
     writer = writer.option("partitionOverwriteMode", "static")  # sites without rows now lose their old folders
     if fmt == "csv":
@@ -92,7 +92,7 @@ def site_docket_delivery(src: Sources, cfg: ReportConfig, out: str, sites: Itera
             df = df.limit(0)
         path = os.path.join(out, name)
         write_docket(df, path, fmt)
-        counts.append(_written_counts(spark, path, fmt, name, _site_column(df).schema))
+        counts.append(_written_counts(spark, path, fmt, name, site_column(df).schema))
     result = spark.createDataFrame([], SUMMARY_SCHEMA)
     for c in counts:
         result = result.unionByName(c)
@@ -135,7 +135,7 @@ def all_sites_export(src: Sources, cfg: ReportConfig = ReportConfig(), codes: bo
     pin_patients(src, cfg)
     result = None
     for name, df in all_sites_dockets(src, cfg, codes).items():
-        df = _site_column(df)
+        df = site_column(df)
         record = F.to_json(F.struct(*df.columns))
         person = F.col("PatientPK") if "patientpk" in map(str.lower, df.columns) else F.lit(None)
         rows = df.select(F.lit(name).alias("export"), F.col(SITE).cast("int").alias(SITE), person.cast("bigint").alias("PatientPK"), record.alias("record"))
