@@ -88,6 +88,6 @@ def test_monthly_run_dockets_equal_direct_dockets(spark, sf001):
             written = spark.read.parquet(os.path.join(out, "dockets", name))
             direct = exports.DOCKETS[name](fresh, CFG, None)
             assert spark_rows(written.select(*sorted(written.columns))) == \
-                spark_rows(delivery._site_column(direct).select(*sorted(written.columns))), name
+                spark_rows(delivery.site_column(direct).select(*sorted(written.columns))), name
     finally:
         shutil.rmtree(out, ignore_errors=True)
