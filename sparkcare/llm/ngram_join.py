@@ -7,11 +7,12 @@ place of the shared n-gram, and by how the rest of the sets spreads over a
 few cells, before the full sets are compared, once per pair.
 
 Groups of similar documents can be very large, so their pairs are not listed.
-Equal sets are one node. In a first pass each document is compared only with
-one member of each prefix group, another one in each group. Documents tied
-that way need no further comparison among themselves; a second pass compares
-those that remain apart with the rest of their groups, in blocks of bounded
-size. No link between different components is missed.
+Equal sets are one node. Each document is first compared with a single one,
+the hub of most of its prefix groups. Documents tied that way need no further
+comparison among themselves. Those that remain apart are sifted against the
+rest of their groups, in blocks of bounded size, and compared with the nearest
+one; then, while any are left, with a thousand times as many. The last pass takes
+all that are left, so no link between different components is missed.
 
 Rows that share an id count as one document. A document without words, or
 without an id, links with nothing.
@@ -20,6 +21,7 @@ without an id, links with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,7 +41,7 @@ COUNTED = 3_000_000
 #: Cells over which the n-grams of a set are counted for the suffix filter.
 CELLS = 128
 #: Members of a prefix group that are compared in one task.
-BLOCK_DOCS = 2_000
+BLOCK_DOCS = 1_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -126,57 +128,89 @@ def _pairs(found: DataFrame) -> DataFrame:
     return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
-def _spread_alike(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
-    """The suffix filter: cell counts differ by no more n-grams than the sets do. A full cell proves nothing."""
+def _spread(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix filter: by how large a share cell counts differ, and whether the sets may still be similar enough.
+
+    Counts differ by no more n-grams than the sets do. A full cell proves nothing.
+    """
     apart, total = np.abs(x - y).sum(axis=1), (x + y).sum(axis=1)
-    return ((x == 255) | (y == 255)).any(axis=1) | ((100 + percent) * apart <= (100 - percent) * total)
+    return apart / total, ((x == 255) | (y == 255)).any(axis=1) | ((100 + percent) * apart <= (100 - percent) * total)
 
 
-def _cells(column: pa.Array | pd.Series) -> np.ndarray:
+def _cells(column: list[bytes] | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CELLS).astype(np.int16)
 
 
-def _compare_apart(placed: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Candidates (doc, other) of different parts that share a prefix n-gram and pass all filters.
+def _by_hub(entries: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """For each document the hub with which it shares most groups, as pairs (a, b) that pass all filters.
 
-    In each group the largest part stands aside: its members meet those of
-    the other parts, but not each other. Groups of two were compared before.
-    A large group is dealt out in pairs of blocks.
+    The hub of a group is its member with the smallest hash, so that near
+    copies, which are together in many groups, have the same hub in most.
+    """
+    @F.pandas_udf("boolean")
+    def near(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(_spread(_cells(x), _cells(y), percent)[1])
+
+    chance = F.xxhash64("doc")
+    hubs = entries.groupBy("key").agg(F.min_by("doc", chance).alias("other"), F.min_by("n", chance).alias("other_n"),
+                                      F.min_by("pos", chance).alias("other_pos"))
+    shared = (entries.join(hubs, "key").where((F.col("doc") != F.col("other")) & _may_match(percent))
+              .groupBy("doc", "other").agg(F.count("*").alias("groups")))
+    pairs = _pairs(shared.groupBy("doc").agg(F.max(F.struct("groups", "other")).alias("best")).select("doc", "best.other"))
+    return pairs.join(cells.toDF("a", "x"), "a").join(cells.toDF("b", "y"), "b").where(near("x", "y")).select("a", "b").distinct()
+
+
+def _nearest_apart(placed: DataFrame, cells: DataFrame, percent: int, most: int, unmet: DataFrame | None) -> DataFrame:
+    """Candidates (key, doc, other, more) of different parts that share a prefix n-gram and pass all filters.
+
+    Members of a group that are not in its largest part meet all others, or
+    only those members do that ``unmet`` (key, doc) names. A large group is
+    dealt out in pairs of blocks. Each document names its ``most`` nearest
+    candidates in a block; ``more`` tells that it has others.
     """
     groups = (placed.groupBy("key", "part").count().groupBy("key")
               .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"))
-              .where("parts > 1 and members > 2")
-              .select("key", "main", F.ceil(F.col("members") / BLOCK_DOCS).cast("int").alias("blocks")))
-    sides = F.when(F.col("part") != F.col("main"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
-    rows = (placed.join(groups, "key").join(cells, "doc").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+              .where("parts > 1").select("key", "main", F.ceil(F.col("members") / BLOCK_DOCS).cast("int").alias("blocks")))
+    if unmet is None:
+        rows = placed.join(groups, "key").withColumn("meets", F.col("part") != F.col("main"))
+    else:
+        rows = (placed.join(groups.join(unmet, "key", "left_semi"), "key")
+                .join(unmet.withColumn("named", F.lit(True)), ["key", "doc"], "left").withColumn("meets", F.expr("named is not null")))
+    sides = F.when(F.col("meets"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    rows = (rows.join(cells, "doc").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
             .withColumn("left", F.explode(sides)).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     dealt = (rows.select(F.when(F.col("left"), F.col("own")).otherwise(F.col("met")).alias("i"),
                          F.when(F.col("left"), F.col("met")).otherwise(F.col("own")).alias("j"),
-                         "left", "key", "doc", "n", "pos", "part", "main", "cells")
+                         "left", "key", "doc", "n", "pos", "part", "meets", "cells")
              .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
-    def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        doc, n, pos, part, main = (group.column(c).to_numpy() for c in ("doc", "n", "pos", "part", "main"))
+    def compare(group: pa.Table) -> tuple[np.ndarray, ...]:
+        key, doc, n, pos, part, meets = (group.column(c).to_numpy() for c in ("key", "doc", "n", "pos", "part", "meets"))
         side = group.column("left").to_numpy()
         x, y = np.flatnonzero(side), np.flatnonzero(~side)
-        cells, found = _cells(group.column("cells").to_pylist()), []
-        for low in range(0, len(x), 100):
-            a, b = (z.ravel() for z in np.meshgrid(x[low:low + 100], y, indexing="ij"))
-            keep = (part[a] != part[b]) & ((part[b] == main[b]) | (doc[a] < doc[b]))
+        cells = _cells(group.column("cells").to_pylist())
+        found = [(key[:0], doc[:0], doc[:0], side[:0])]
+        for low in range(0, len(x), 20):
+            a, b = (z.ravel() for z in np.meshgrid(x[low:low + 20], y, indexing="ij"))
+            keep = (part[a] != part[b]) & (~meets[b] | (doc[a] < doc[b]))
             keep &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
             longest = np.minimum(pos[a], pos[b]) + np.minimum(n[a] - pos[a], n[b] - pos[b])
             keep &= (100 + percent) * longest >= percent * (n[a] + n[b])
             a, b = a[keep], b[keep]
-            for part_of in range(0, len(a), 20_000):
-                c, d = a[part_of:part_of + 20_000], b[part_of:part_of + 20_000]
-                near = _spread_alike(cells[c], cells[d], percent)
-                found.append((doc[c[near]], doc[d[near]]))
-        return tuple(np.concatenate(f) for f in zip(*found)) if found else (doc[:0], doc[:0])
+            apart, near = _spread(cells[a], cells[b], percent)
+            a, b, apart = a[near], b[near], apart[near]
+            order = np.lexsort((doc[b], apart, a))
+            a, b = a[order], b[order]
+            place = np.arange(len(a)) - np.searchsorted(a, a)
+            more = np.searchsorted(a, a, "right") - np.searchsorted(a, a) > most
+            a, b, more = a[place < most], b[place < most], more[place < most]
+            found.append((key[a], doc[a], doc[b], more))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(groups: list[pa.Table]) -> pa.RecordBatch:
-            a, b = (np.concatenate([np.zeros(0, np.int64), *f]) for f in zip(*map(compare, groups)))
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["doc", "other"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*map(compare, groups))],
+                                              ["key", "doc", "other", "more"])
 
         held: list[pa.RecordBatch] = []  # the last group may go on in the next batch
         for batch in batches:
@@ -189,20 +223,18 @@ def _compare_apart(placed: DataFrame, cells: DataFrame, percent: int) -> DataFra
         if held:
             yield result([pa.Table.from_batches(held)])
 
-    return dealt.mapInArrow(candidates, "doc bigint, other bigint")
-
+    return dealt.mapInArrow(candidates, "key bigint, doc bigint, other bigint, more boolean")
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
 
-    @F.pandas_udf("boolean")
-    def spread_alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series(_spread_alike(_cells(x), _cells(y), percent))
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough. Texts travel, as they compress and hashes do not."""
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
+        ngrams = lru_cache(16)(lambda text: ngram_set(text, size))  # many pairs in a row share a hub
+
         def check(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            a, b = ngrams(a), ngrams(b)
             both = len(a) + len(b)
             joined = np.sort(np.concatenate([a, b]), kind="stable")
             shared = int((joined[1:] == joined[:-1]).sum())
@@ -210,18 +242,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
 
         return pd.Series([check(a, b) for a, b in zip(x, y)], dtype=bool)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [ngram_set(t.as_py(), size).tobytes() for t in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "ngrams"])
-
-    cells = nodes.select("doc", "cells")
-    near = checkpointed(
-        pairs.join(cells.toDF("a", "x"), "a").join(cells.toDF("b", "y"), "b").where(spread_alike("x", "y")).select("a", "b").distinct())
-    wanted = checkpointed(near.select(F.col("a").alias("doc")).union(near.select("b")).distinct())
-    texts = likely_in(docs, "doc_id", wanted)
-    full = checkpointed(texts.mapInArrow(sets, "doc bigint, ngrams binary").join(wanted, "doc", "left_semi"))
-    return checkpointed(near.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+    wanted = checkpointed(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    texts = likely_in(docs, "doc_id", wanted).select("doc_id", F.col("text").cast("binary").alias("text"))
+    return checkpointed(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
                         .where(similar("x", "y")).select("a", "b").distinct())
 
 
@@ -245,21 +268,28 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
     shared = checkpointed(groups.where("count > 1").groupBy("members", "count").agg(F.min("key").alias("key")).select("key"))
     entries = checkpointed(likely_in(entries, "key", shared).join(shared, "key").select("key", "doc", "n", "pos"))
 
-    chance = F.xxhash64("doc", "key")
-    hubs = entries.groupBy("key").agg(F.min_by("doc", chance).alias("other"), F.min_by("n", chance).alias("other_n"),
-                                      F.min_by("pos", chance).alias("other_pos"))
-    first = checkpointed(_pairs(entries.join(hubs, "key").where((F.col("doc") != F.col("other")) & _may_match(percent))))
-    links = _verified(first, nodes, docs, ngram, percent)
-
-    tied = connected_components(links)
-    placed = entries.join(tied.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-    second = _pairs(_compare_apart(placed, nodes.select("doc", "cells"), percent))
-    more = _verified(checkpointed(second.join(first, ["a", "b"], "left_anti")), nodes, docs, ngram, percent)
-
     # Sets of rows that share an id belong together.
     rows = signed.select("doc_id", "n", "set_id").join(nodes.select("set_id", "doc"), "set_id", "left")
     several = rows.groupBy("doc_id").agg(F.min("doc").alias("b"), F.max("doc").alias("most")).where("b < most").drop("most")
     same_id = rows.join(several, "doc_id").select(F.col("doc").alias("a"), "b").where("a is not null").distinct()
-    components = connected_components(links.union(more).union(same_id))
-    return rows.join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+
+    cells = nodes.select("doc", "cells")
+    seen = checkpointed(_by_hub(entries, cells, percent))
+    links = _verified(seen, docs, ngram, percent).union(same_id)
+    tied = connected_components(links).withColumnRenamed("node", "doc")
+    most, unmet = 1, None
+    while True:
+        placed = entries.join(tied, "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+        found = checkpointed(_nearest_apart(placed.drop("component"), cells, percent, most, unmet))
+        pairs = checkpointed(_pairs(found).join(seen, ["a", "b"], "left_anti"))
+        new = _verified(pairs, docs, ngram, percent)
+        if not new.isEmpty():
+            links = links.union(new)
+            tied = connected_components(links).withColumnRenamed("node", "doc")
+        unmet = found.where("more").select("key", "doc").distinct()
+        if unmet.isEmpty():
+            break
+        seen, most = seen.union(pairs), 1_000 * most
+
+    return rows.join(tied, "doc", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id"))
