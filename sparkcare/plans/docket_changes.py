@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
 from sparkcare.plans import exports
-from sparkcare.plans.delivery import SITE, pin_patients, site_column, write_docket
+from sparkcare.plans.delivery import AT_ONCE, SITE, pin_patients, site_column, write_docket
 from sparkcare.plans.refresh import DEFAULT_WATERMARK
 from sparkcare.session import checkpointed
 from sparkcare.sources.loader import Sources
@@ -26,8 +26,6 @@ from sparkcare.sources.loader import Sources
 KEYS = dict.fromkeys(("patients", "patient_status", "patient_art", "baselines", "adverse_events"), "PatientPK") | dict.fromkeys(
     ("visits", "pharmacy", "labs", "covid", "defaulter_tracing", "gbv_screening", "adherence_counselling", "depression_screening",
      "tb_screening", "alcohol_screening", "contact_listing", "allergies", "ovc_visits"), "VisitID")
-#: Dockets compared at the same time.
-AT_ONCE = 6
 
 
 def sources_before(src: Sources, since: dt.datetime) -> Sources:

@@ -3,13 +3,15 @@
 import os
 import shutil
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparkcare.config import ReportConfig
 from sparkcare.plans import clinical, delivery, exports, forms, patients
-from sparkcare.sources.loader import load_sources
+from sparkcare.session import work_dir
+from sparkcare.sources.loader import Sources, load_sources
 
 CFG = ReportConfig()
 
@@ -74,6 +76,21 @@ def test_site_delivery_writes_each_site_and_is_repeatable(spark, sf001):
         shutil.rmtree(out, ignore_errors=True)
 
 
+def test_dockets_are_delivered_at_the_same_time(spark, monkeypatch):
+    both = Barrier(2, timeout=60)  # each docket waits for the other
+    rows = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "PatientPK bigint, SiteCode int")
+
+    def build(src, cfg, sites):
+        both.wait()
+        return rows
+
+    monkeypatch.setattr(exports, "DOCKETS", {"first_export": build, "second_export": build})
+    src = Sources(spark, frames={})
+    src.put(f"patients_extract:{CFG}", rows)
+    counts = delivery.site_docket_delivery(src, CFG, work_dir(spark, "dockets-test"))
+    assert sorted(map(tuple, counts.collect())) == [(e, s, n) for e in ("first_export", "second_export") for s, n in ((7, 2), (8, 1))]
+
+
 def test_monthly_run_dockets_equal_direct_dockets(spark, sf001):
     from compare import spark_rows
     from sparkcare.config import Period
