@@ -18,7 +18,7 @@ import regex
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose chunks are held at one time.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 #: Longer chunks are forgotten at once, so that the cache's size is bounded.
 LONGEST_KEPT = 200
 
@@ -100,8 +100,9 @@ class PieceCache:
         return learnt
 
     def _keep(self, level: dict, fresh: dict, limit: int, kept: int) -> None:
-        """Add new entries; of a full level the older half stays, as frequent pieces turn up early."""
+        """Add new entries as far as there is room; of a full level the older half stays, as frequent pieces turn up early."""
         if len(level) + len(fresh) > limit + kept:
             for key in list(islice(level, limit // 2 + kept, None)):
                 del level[key]
-        level.update((k, v) for k, v in fresh.items() if len(k) <= LONGEST_KEPT)
+        short = ((k, v) for k, v in fresh.items() if len(k) <= LONGEST_KEPT)
+        level.update(islice(short, limit + kept - len(level)))

@@ -13,7 +13,8 @@ Null and empty texts get the score of a text without features.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -55,19 +56,33 @@ def _distinct(values: Iterable[Iterable[int]]) -> frozenset[int]:
     return frozenset(chain.from_iterable(filter(None, values)))
 
 
-def _features(keep: frozenset[int] | None = None) -> PieceCache:
-    """Sets of features of texts, of those in ``keep`` if given."""
+def _cache(encode: Callable[[list[str]], Iterable], join: Callable[[Iterable], object]) -> PieceCache:
+    return PieceCache(lambda text: list(set(text.split())), lambda chunk: _WORDS(chunk.lower()), encode, join)
+
+
+def _known_features(keep: frozenset[int]) -> PieceCache:
+    """Sets of those features of texts that are in ``keep``."""
 
     def encode(words: list[str]) -> Iterator[tuple[int, ...]]:
         for word in words:
-            yield tuple(f for f in word_features(word) if keep is None or f in keep)
+            yield tuple(f for f in word_features(word) if f in keep)
+
+    return _cache(encode, _distinct)
+
+
+def _all_features() -> PieceCache:
+    """All features of texts, as bytes: Python sets of them would take many times the memory."""
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            yield array("I", word_features(word)).tobytes()
 
-    return PieceCache(lambda text: list(set(text.split())), lambda chunk: _WORDS(chunk.lower()), encode, _distinct)
+    return _cache(encode, b"".join)
 
 
-def _packed(features: frozenset[int]) -> np.ndarray:
-    """Sorted hashes in a fifth of the memory that as many Python numbers take."""
-    return np.sort(np.fromiter(features, np.int64, len(features)))
+def _packed(features: bytes) -> np.ndarray:
+    """Sorted distinct hashes."""
+    return np.unique(np.frombuffer(features, np.uint32)).astype(np.int64)
 
 
 class IdentitySwap:
@@ -181,7 +196,7 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            cache = _features(frozenset(weights))
+            cache = _known_features(frozenset(weights))
             for texts in batches:
                 logits = [offset + sum(map(weights.__getitem__, found)) for found in cache.values(t or "" for t in texts)]
                 yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits, float), -30, 30))))
@@ -208,7 +223,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     @F.pandas_udf("found array<bigint>, swapped array<bigint>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache, swap = _features(), IdentitySwap(groups)
+        cache, swap = _all_features(), IdentitySwap(groups)
         for texts in batches:
             other = [swap(t) for t in texts]
             yield pd.DataFrame({"found": [_packed(f) for f in cache.values(texts)],

@@ -5,7 +5,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from sparkcare.llm import byte_bpe, token_counts, token_store
-from sparkcare.llm.pieces import BYTE_BPE_PATTERN
+from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache
 from sparkcare.session import work_dir
 
 
@@ -61,3 +61,10 @@ def test_store_round_trip(spark, odd_docs, tokenizers_dir):
         before += len(ids)
     assert token_store.read_document(spark, path, 4) == np.frombuffer(rows[4].ids, "<u4").tolist()
     assert token_store.read_document(spark, path, 999) is None
+
+
+def test_the_cache_keeps_to_its_limit():
+    cache = PieceCache(str.split, lambda chunk: [chunk], lambda pieces: map(len, pieces), sum, limit=10)
+    text = " ".join("w" * n for n in range(1, 50))
+    assert list(cache.values([text, text])) == [sum(range(50))] * 2
+    assert len(cache.by_chunk) <= 10 and len(cache.by_piece) <= 20
