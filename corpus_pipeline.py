@@ -57,10 +57,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = byte_bpe.ranks_path()
-    encoded = docs.withColumn("ids", byte_bpe.encode_text("text", path))
-    intact = byte_bpe.decode_ids("ids", path) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), intact.alias("intact"))
+    found = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_and_decode("text", byte_bpe.ranks_path()).alias("found"))
+    intact = F.col("found.data") == F.coalesce("text", F.lit("")).cast("binary")
+    return found.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("bigint").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

@@ -20,16 +20,17 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks, split_words
+from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceArrays, cut_at_blanks, split_words
 
 #: Above every rank; marks places where no merge is possible.
 NO_RANK = 1 << 40
-#: Rows that are handed back at a time.
+#: Rows that are decoded at a time.
 ROWS = 500
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -87,39 +88,37 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class RankedBpe:
-    """One worker's encoder for a vocabulary."""
+def ranked_pieces(path: str) -> PieceArrays:
+    """An encoder for a vocabulary. It is made for each task, so that idle workers do not hold on to pieces."""
+    split, ranks = regex.compile(BYTE_BPE_PATTERN).findall, _ranks(path)
 
-    def __init__(self, path: str):
-        self.ranks = read_ranks(path)
-        split = regex.compile(BYTE_BPE_PATTERN).findall
-        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split_words(split), self._encode, b"".join)
-
-    def _encode(self, pieces: list[str]) -> Iterator[bytes]:
-        ranks = self.ranks
+    def encode(pieces: list[str]) -> Iterator[bytes]:
         for piece in pieces:
-            yield array("i", merge_piece(piece.encode(), ranks)).tobytes()
+            yield array("I", merge_piece(piece.encode(), ranks)).tobytes()
 
-    def encode(self, texts: pd.Series) -> Iterator[np.ndarray]:
-        """Token ids of each text."""
-        for ids in self.cache.values("" if t is None else t for t in texts):
-            yield np.frombuffer(ids, np.int32)
+    return PieceArrays(lambda texts: cut_at_blanks(texts, split), split_words(split), encode)
 
 
-def decode(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
-    """The bytes that ids stand for."""
-    token = tokens.get
-    return b"".join([token(i, b"") for i in ids.tolist()])
+@lru_cache(maxsize=1)
+def _ranks(path: str) -> dict[bytes, int]:
+    return read_ranks(path)
 
 
 @lru_cache(maxsize=1)
-def _bpe(path: str) -> RankedBpe:
-    return RankedBpe(path)
+def _tokens(path: str) -> pa.Array:
+    """The bytes of every id, and none in the last place."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens, default=-1) + 2)], pa.large_binary())
 
 
-@lru_cache(maxsize=1)
-def _tokens(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; those not in ``tokens`` stand for its last entry."""
+    ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+    found = tokens.take(pa.array(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+    starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) if len(found) else np.zeros(1, np.int64)
+    data = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(starts[ends]), found.buffers()[2] or pa.py_buffer(b"")])
+    return pc.if_else(lists.is_valid(), data, None).cast(pa.binary())
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -133,29 +132,42 @@ def encode_text(text: Column | str, path: str) -> Column:
     path names a rank file that every executor can open.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            for low in range(0, len(batch), ROWS):
-                yield pd.Series(list(_bpe(path).encode(batch[low:low + ROWS])), dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = ranked_pieces(path)
+        for texts in batches:
+            for lists in pieces.lists(texts):
+                yield lists.cast(pa.list_(pa.int32()))
 
     return ids(text)
 
 
+def encode_and_decode(text: Column | str, path: str) -> Column:
+    """A struct of a text's token ids and of the bytes they decode to: (ids, data).
+
+    One worker does both, where ``decode_ids`` after ``encode_text`` needs a second one for each task.
+    """
+
+    @F.arrow_udf("ids array<int>, data binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, tokens = ranked_pieces(path), _tokens(path)
+        for texts in batches:
+            for lists in pieces.lists(texts):
+                for low in range(0, len(lists), ROWS):
+                    ids = lists.slice(low, ROWS).cast(pa.list_(pa.int32()))
+                    yield pa.StructArray.from_arrays([ids, decode(ids, tokens)], names=["ids", "data"])
+
+    return both(text)
+
+
 def decode_ids(ids: Column | str, path: str) -> Column:
     """The bytes of a column of token ids; null for null."""
 
-    @F.pandas_udf("binary")
-    def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(path)
         for batch in batches:
             for low in range(0, len(batch), ROWS):
-                yield pd.Series([None if x is None else decode(_whole(x), tokens) for x in batch[low:low + ROWS]], dtype=object)
+                yield decode(batch.slice(low, ROWS), tokens)
 
     return data(ids)
-
-
-def _whole(ids: np.ndarray) -> np.ndarray:
-    """Ids without nulls, which arrive as NaN."""
-    ids = np.asarray(ids)
-    return ids if ids.dtype.kind == "i" else ids[~pd.isna(ids)].astype(np.int64)

@@ -90,9 +90,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def document_bpe(spark: SparkSession, location: str) -> DataFrame:
     """Encodes each document by token ranks and decodes it again: digests of ids and of bytes."""
-    path = byte_bpe.ranks_path()
-    encoded = table(spark, location, "documents").select("doc_id", byte_bpe.encode_text("text", path).alias("ids"))
-    decoded = encoded.withColumn("data", byte_bpe.decode_ids("ids", path))
+    encoded = table(spark, location, "documents").select("doc_id", byte_bpe.encode_and_decode("text", byte_bpe.ranks_path()).alias("found"))
+    decoded = encoded.select("doc_id", "found.*")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("data", 256).alias("decoded_sha256"))

@@ -12,6 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: How byte-level BPE vocabularies of this family split text.
@@ -19,20 +22,32 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 #: Characters of text whose chunks are held at one time.
 GROUP_CHARS = 500_000
+#: Bytes of text that are cut and put together at one time in Arrow arrays.
+ARRAY_BYTES = 4_000_000
 #: Longer chunks are forgotten at once, so that the cache's size is bounded.
 LONGEST_KEPT = 200
 
 
-def cut_at_blanks(text: str, split: Callable[[str], list[str]]) -> list[str]:
-    """Substrings of ``text`` that ``split`` may cut independently, each with its white space.
+#: Texts with other white space than single blanks and newlines between words.
+_UNEVEN = r"[ \n][ \n]|\A[ \n]|[ \n]\z|[\x00\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: A common sign between a letter of a European alphabet and white space.
+_SIGN_AFTER_LETTER = r"([a-zA-Z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{17f}\x{3b1}-\x{3c9}\x{410}-\x{44f}])([.,;:!?][ \n])"
+
+
+def cut_at_blanks(texts: pa.Array, split: Callable[[str], list[str]]) -> pa.ChunkedArray:
+    """For each text a list of substrings that ``split`` may cut independently, each with its white space.
 
     Where single blanks and newlines between words are the only white space,
-    no piece reaches across one, so the text is cut before each. Other texts
-    go through ``split`` at once.
+    no piece reaches across one, so the text is cut before each, and between
+    a word and the one sign after it. Other texts go through ``split`` at once.
     """
-    if "\0" not in text and " ".join(text.split()) == text.replace("\n", " "):
-        return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
-    return split(text)
+    uneven = pc.match_substring_regex(texts, _UNEVEN)
+    signs = pc.replace_substring_regex(texts, _SIGN_AFTER_LETTER, "\\1\0\\2")
+    cut = pc.split_pattern(pc.replace_substring(pc.replace_substring(signs, "\n", "\0\n"), " ", "\0 "), "\0")
+    if not pc.any(uneven).as_py():
+        return pa.chunked_array([cut])
+    return pa.chunked_array([pa.array([split(texts[i].as_py())], cut.type) if odd else cut.slice(i, 1)
+                             for i, odd in enumerate(uneven.to_pylist())])
 
 
 def split_words(split: Callable[[str], list[str]]) -> Callable[[str], list[str]]:
@@ -106,3 +121,66 @@ class PieceCache:
                 del level[key]
         short = ((k, v) for k, v in fresh.items() if len(k) <= LONGEST_KEPT)
         level.update(islice(short, limit + kept - len(level)))
+
+
+class PieceArrays:
+    """Unsigned 32-bit numbers of texts, put together from those of their pieces.
+
+    Texts stay in Arrow arrays: chunks are cut, counted once and put back in
+    order there, so Python only sees the distinct chunks of a group of texts.
+
+    cut:    the chunks of each text of an array
+    split:  the pieces of a chunk
+    encode: the numbers of each of a list of distinct pieces, as bytes
+    limit:  pieces kept; when there are more the older half stays, so memory is bounded
+    """
+
+    def __init__(self, cut: Callable[[pa.Array], pa.ChunkedArray | pa.Array], split: Callable[[str], list[str]],
+                 encode: Callable[[list[str]], Iterable[bytes]], limit: int = 200_000):
+        self.cut, self.split, self.encode, self.limit = cut, split, encode, limit
+        self.known: dict[str, bytes] = {}
+
+    def lists(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The numbers of each text, in order, for as many texts at a time as are held together; null has none."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(texts):
+            before = ends[low - 1] if low else 0
+            high = max(int(np.searchsorted(ends, before + ARRAY_BYTES, "right")), low + 1)
+            yield self._group(pc.fill_null(texts.slice(low, high - low).cast(pa.large_string()), ""))
+            low = high
+        pa.default_memory_pool().release_unused()  # it would stay with the worker, also while that is idle
+
+    def _group(self, texts: pa.Array) -> pa.ListArray:
+        cut = self.cut(texts)
+        sizes = pc.list_value_length(cut).to_numpy()
+        chunks = pc.list_flatten(cut)
+        chunks = (chunks.combine_chunks() if isinstance(chunks, pa.ChunkedArray) else chunks).dictionary_encode()
+        del cut
+        found = self._numbers(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()).take(chunks.indices)
+        starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)
+        ends = starts[np.concatenate([[0], np.cumsum(sizes)])] // 4
+        numbers = np.frombuffer(found.buffers()[2] or b"", np.uint32, int(ends[-1]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))
+
+    def _numbers(self, chunks: list[str]) -> pa.Array:
+        """The numbers of each chunk, as bytes."""
+        pieces: list[str] = []
+        ends = np.zeros(len(chunks) + 1, np.int64)
+        for i, chunk in enumerate(chunks, 1):
+            pieces += self.split(chunk)
+            ends[i] = len(pieces)
+        known = self.known
+        missing = list(set(pieces) - known.keys())
+        fresh = dict(zip(missing, self.encode(missing)))
+        values = pa.array([known[p] if p in known else fresh[p] for p in pieces], pa.large_binary())
+        self._keep(fresh)
+        starts = np.frombuffer(values.buffers()[1], np.int64, len(pieces) + 1) if pieces else np.zeros(1, np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks),
+                                     [None, pa.py_buffer(starts[ends]), values.buffers()[2] or pa.py_buffer(b"")])
+
+    def _keep(self, fresh: dict[str, bytes]) -> None:
+        if len(self.known) + len(fresh) > self.limit:
+            self.known = dict(islice(self.known.items(), self.limit // 2))
+        short = ((k, v) for k, v in fresh.items() if len(k) <= LONGEST_KEPT)
+        self.known.update(islice(short, self.limit - len(self.known)))

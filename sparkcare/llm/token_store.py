@@ -29,8 +29,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache, cut_at_blanks, split_words
+from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceArrays, cut_at_blanks, split_words
 from sparkcare.llm.token_counts import load_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -49,37 +50,43 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class TextEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece once per worker."""
-
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
-        self.letters = _byte_letters()
-        pieces = regex.compile(BYTE_BPE_PATTERN).findall
-        # The library cuts special tokens, and characters newer than its tables, its own way.
-        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        unusual = regex.compile("|".join([r"\p{Cn}", *special])).search
-        self.whole = whole = lambda text: not text.isalpha() and ("<" in text or not text.isascii()) and unusual(text)
-        split = lambda text: [text] if whole(text) else pieces(text)
-        self.cache = PieceCache(lambda text: cut_at_blanks(text, split), split_words(split), self._encode, b"".join)
-
-    def _encode(self, pieces: list[str]) -> Iterator[bytes]:
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        for piece in pieces:
-            if self.whole(piece):
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+def library_pieces(path: str) -> PieceArrays:
+    """An encoder by the tokenizers library. It is made for each task, so that idle workers do not hold on to pieces."""
+    tokenizer, letters = _tokenizer(path), _byte_letters()
+    pieces = regex.compile(BYTE_BPE_PATTERN).findall
+    # The library cuts special tokens, and characters newer than its tables, its own way.
+    special = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    unusual = regex.compile("|".join([r"\p{Cn}", *special])).search
+
+    def whole(text: str) -> bool:
+        return not text.isalpha() and ("<" in text or not text.isascii()) and bool(unusual(text))
+
+    def split(text: str) -> list[str]:
+        return [text] if whole(text) else pieces(text)
+
+    def encode(found: list[str]) -> Iterator[bytes]:
+        tokenize = tokenizer.model.tokenize
+        for piece in found:
+            if whole(piece):
+                ids = tokenizer.encode(piece, add_special_tokens=False).ids
             else:
                 ids = [t.id for t in tokenize(piece.encode().decode("latin-1").translate(letters))]
             yield array("I", ids).tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for ids in self.cache.values("" if t is None else t for t in texts):
-            yield np.frombuffer(ids, "<u4")
+    return PieceArrays(lambda texts: cut_at_blanks(texts, split), split_words(split), encode)
+
+
+def encoded(pieces: PieceArrays, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Token ids of each text."""
+    for lists in pieces.lists(texts):
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+        for low, high in zip(ends, ends[1:]):
+            yield ids[low:high]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
+def _tokenizer(path: str) -> Tokenizer:
+    return load_tokenizer(path)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, width: str, id_col: str, text: str) -> bytes:
@@ -93,7 +100,8 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, width: str, id_col: s
     start = (F.pmod(F.xxhash64(F.lit("start"), id_col), places) + 1).cast("int")
     sample = (docs.where((F.length(text) > 0) & (key <= bound)).select(key.alias("key"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
               .orderBy("key", "text").limit(SAMPLE_DOCS))
-    samples = [ids.astype(width).tobytes() for ids in _encoder(tokenizer_path).encode([r.text for r in sample.collect()])]
+    texts = pa.array([r.text for r in sample.collect()], pa.string())
+    samples = [ids.astype(width).tobytes() for ids in encoded(library_pieces(tokenizer_path), texts)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples: the ids themselves serve as the dictionary
@@ -114,6 +122,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         trained = zstandard.ZstdCompressionDict(dictionary)
         trained.precompute_compress(LEVEL)
         compressor = zstandard.ZstdCompressor(dict_data=trained)
+        pieces = library_pieces(tokenizer_path)
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, tokens, data = [], [], [], bytearray()
 
@@ -125,7 +134,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 ["part", "first_token", "dictionary_sha256", "doc_ids", "ends", "tokens", "data"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), _encoder(tokenizer_path).encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(pieces, batch.column(1))):
                 data += compressor.compress(np.append(ids, end_id).astype(width).tobytes())
                 doc_ids.append(doc_id)
                 ends.append(len(data))

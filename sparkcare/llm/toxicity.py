@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkcare.llm.pieces import PieceCache
+from sparkcare.llm.pieces import PieceArrays
 from sparkcare.session import checkpointed
 
 #: Groups of terms that may stand for each other.
@@ -52,37 +51,22 @@ def word_features(word: str) -> list[int]:
             *(crc32(f"^{word[:n]}".encode("utf-8", "surrogatepass")) for n in PREFIXES if len(word) >= n)]
 
 
-def _distinct(values: Iterable[Iterable[int]]) -> frozenset[int]:
-    return frozenset(chain.from_iterable(filter(None, values)))
-
-
-def _cache(encode: Callable[[list[str]], Iterable], join: Callable[[Iterable], object]) -> PieceCache:
-    return PieceCache(lambda text: list(set(text.split())), lambda chunk: _WORDS(chunk.lower()), encode, join)
-
-
-def _known_features(keep: frozenset[int]) -> PieceCache:
-    """Sets of those features of texts that are in ``keep``."""
-
-    def encode(words: list[str]) -> Iterator[tuple[int, ...]]:
-        for word in words:
-            yield tuple(f for f in word_features(word) if f in keep)
-
-    return _cache(encode, _distinct)
-
-
-def _all_features() -> PieceCache:
-    """All features of texts, as bytes: Python sets of them would take many times the memory."""
+def _features(keep: np.ndarray | None = None) -> PieceArrays:
+    """Features of texts, or those of them that are in ``keep``; they come as often as their words."""
+    known = None if keep is None else frozenset(keep.tolist())
 
     def encode(words: list[str]) -> Iterator[bytes]:
         for word in words:
-            yield array("I", word_features(word)).tobytes()
+            found = word_features(word)
+            yield array("I", found if known is None else [f for f in found if f in known]).tobytes()
 
-    return _cache(encode, b"".join)
+    return PieceArrays(pc.utf8_split_whitespace, lambda chunk: _WORDS(chunk.lower()), encode)
 
 
-def _packed(features: bytes) -> np.ndarray:
-    """Sorted distinct hashes."""
-    return np.unique(np.frombuffer(features, np.uint32)).astype(np.int64)
+def _feature_sets(features: PieceArrays, texts: Iterable[str]) -> list[np.ndarray]:
+    """Sorted distinct hashes for each text."""
+    return [np.unique(found.values.to_numpy()).astype(np.int64) for lists in features.lists(pa.array(texts, pa.large_string()))
+            for found in lists]
 
 
 class IdentitySwap:
@@ -192,14 +176,19 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """Probability from 0 to 1 that a text is toxic."""
-        weights, offset = self.weights, self.offset
+        hashes = np.array(sorted(self.weights), np.uint64)
+        weights, offset = np.array([self.weights[h] for h in hashes.tolist()], float), self.offset
 
-        @F.pandas_udf("double")
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            cache = _known_features(frozenset(weights))
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            features = _features(hashes)
             for texts in batches:
-                logits = [offset + sum(map(weights.__getitem__, found)) for found in cache.values(t or "" for t in texts)]
-                yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits, float), -30, 30))))
+                for lists in features.lists(texts):
+                    rows = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+                    once = np.unique(rows << np.uint64(32) | lists.values.to_numpy())
+                    found = weights[np.searchsorted(hashes, once & np.uint64(0xFFFFFFFF))]
+                    logits = offset + np.bincount((once >> np.uint64(32)).astype(np.int64), found, len(lists))
+                    yield pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
 
         return scores(text)
 
@@ -223,11 +212,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     @F.pandas_udf("found array<bigint>, swapped array<bigint>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache, swap = _all_features(), IdentitySwap(groups)
+        known, swap = _features(), IdentitySwap(groups)
         for texts in batches:
             other = [swap(t) for t in texts]
-            yield pd.DataFrame({"found": [_packed(f) for f in cache.values(texts)],
-                                "swapped": [None if a == b else _packed(f) for a, b, f in zip(texts, other, cache.values(other))]})
+            changed = [None if a == b else b for a, b in zip(texts, other)]
+            yield pd.DataFrame({"found": _feature_sets(known, texts),
+                                "swapped": [None if b is None else f for b, f in zip(changed, _feature_sets(known, changed))]})
 
     found = chosen.select("label", features("text").alias("f")).select("label", "f.*").toArrow()
     if not found.num_rows:

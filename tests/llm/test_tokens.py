@@ -1,10 +1,14 @@
 """Token counts, the token store and byte-level BPE against the public tokenizer libraries."""
 
+import gc
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import functions as F
 
-from sparkcare.llm import byte_bpe, token_counts, token_store
+from sparkcare.llm import byte_bpe, pieces, token_counts, token_store
 from sparkcare.llm.pieces import BYTE_BPE_PATTERN, PieceCache
 from sparkcare.session import work_dir
 
@@ -31,6 +35,14 @@ def test_bpe_equals_the_library_and_decodes(odd_docs, tokenizers_dir):
         assert bytes(r.data) == (r.text or "").encode()
 
 
+def test_encoding_and_decoding_at_once_equals_both(odd_docs, tokenizers_dir):
+    path = byte_bpe.ranks_path(tokenizers_dir)
+    at_once = odd_docs.select("text", byte_bpe.encode_and_decode("text", path).alias("found")).select("text", "found.*")
+    assert str(at_once._jdf.queryExecution().executedPlan()).count("ArrowEvalPython") == 1
+    apart = odd_docs.select("text", byte_bpe.encode_text("text", path).alias("ids")).withColumn("data", byte_bpe.decode_ids("ids", path))
+    assert at_once.collect() == apart.collect()
+
+
 def test_decoding_skips_what_is_no_token(spark, tokenizers_dir):
     path = byte_bpe.ranks_path(tokenizers_dir)
     df = spark.createDataFrame([([64, None, 10**6],), (None,), ([],)], "ids array<int>")
@@ -68,3 +80,32 @@ def test_the_cache_keeps_to_its_limit():
     text = " ".join("w" * n for n in range(1, 50))
     assert list(cache.values([text, text])) == [sum(range(50))] * 2
     assert len(cache.by_chunk) <= 10 and len(cache.by_piece) <= 20
+
+
+def test_pieces_are_encoded_once_and_kept_to_the_limit(monkeypatch):
+    monkeypatch.setattr(pieces, "ARRAY_BYTES", 100)
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [np.array([len(w)], np.uint32).tobytes() for w in words]
+
+    arrays = pieces.PieceArrays(pc.utf8_split_whitespace, str.split, encode, limit=10)
+    found = [n for lists in arrays.lists(pa.array(["a bb a"] * 40 + [None, "", "w" * 300])) for n in lists.to_pylist()]
+    assert found == [[1, 2, 1]] * 40 + [[], [], [300]]
+    assert sorted(asked) == ["a", "bb", "w" * 300] and set(arrays.known) == {"a", "bb"}
+    list(arrays.lists(pa.array([" ".join("w" * n for n in range(1, 50))])))
+    assert len(arrays.known) <= 10
+
+
+def test_a_worker_keeps_no_pieces_between_tasks(spark, tokenizers_dir):
+    """Otherwise idle workers hold the pieces of earlier texts while other work needs the memory."""
+    path = byte_bpe.ranks_path(tokenizers_dir)
+    spark.range(0, 4, 1, 4).select(F.size(byte_bpe.encode_text(F.lit("a zyzzyva"), path)).alias("n")).agg(F.sum("n")).first()
+
+    @F.udf("boolean")
+    def kept(_):
+        caches = [vars(o) for o in gc.get_objects() if type(o).__module__ == "sparkcare.llm.pieces" and hasattr(o, "__dict__")]
+        return any(" zyzzyva" in level for c in caches for level in c.values() if isinstance(level, dict))
+
+    assert not spark.range(0, 4, 1, 4).where(kept("id")).count()
