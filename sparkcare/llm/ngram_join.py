@@ -4,7 +4,8 @@ All sets are put in one order, rare n-grams first. Two sets that are similar
 enough must share one of the first few n-grams of either, so documents are
 joined on those prefixes only. Candidates are then sifted by length, by the
 place of the shared n-gram, and by how the rest of the sets spreads over a
-few cells, before the full sets are compared, once per pair.
+few cells. Of the pairs left, bits that tell how far two sets differ at least
+rule out most, before the full sets are compared, once per pair.
 
 Groups of similar documents can be very large, so their pairs are not listed.
 Equal sets are one node. Each document is first compared with a single one,
@@ -26,11 +27,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from sparkcare.llm.bit_filter import likely_in
+from sparkcare.llm.bit_filter import likely_in, mark_likely
 from sparkcare.operators.components import connected_components
 from sparkcare.session import checkpointed
 
@@ -42,6 +43,8 @@ COUNTED = 3_000_000
 CELLS = 128
 #: Members of a prefix group that are compared in one task.
 BLOCK_DOCS = 1_000
+#: Bits of the parities that are compared before full sets are.
+PARITY_BITS = 1 << 14
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -166,7 +169,8 @@ def _nearest_apart(placed: DataFrame, cells: DataFrame, percent: int, most: int,
     Members of a group that are not in its largest part meet all others, or
     only those members do that ``unmet`` (key, doc) names. A large group is
     dealt out in pairs of blocks. Each document names its ``most`` nearest
-    candidates in a block; ``more`` tells that it has others.
+    candidates in a block; ``more`` tells that it has others. Two documents
+    that also share the n-gram before this one (``before``) meet there instead.
     """
     groups = (placed.groupBy("key", "part").count().groupBy("key")
               .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"), F.sum("count").alias("members"))
@@ -181,18 +185,19 @@ def _nearest_apart(placed: DataFrame, cells: DataFrame, percent: int, most: int,
             .withColumn("left", F.explode(sides)).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     dealt = (rows.select(F.when(F.col("left"), F.col("own")).otherwise(F.col("met")).alias("i"),
                          F.when(F.col("left"), F.col("met")).otherwise(F.col("own")).alias("j"),
-                         "left", "key", "doc", "n", "pos", "part", "meets", "cells")
+                         "left", "key", "before", "doc", "n", "pos", "part", "meets", "cells")
              .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
     def compare(group: pa.Table) -> tuple[np.ndarray, ...]:
-        key, doc, n, pos, part, meets = (group.column(c).to_numpy() for c in ("key", "doc", "n", "pos", "part", "meets"))
+        key, before, doc, n, pos, part, meets = (
+            group.column(c).to_numpy() for c in ("key", "before", "doc", "n", "pos", "part", "meets"))
         side = group.column("left").to_numpy()
         x, y = np.flatnonzero(side), np.flatnonzero(~side)
         cells = _cells(group.column("cells").to_pylist())
         found = [(key[:0], doc[:0], doc[:0], side[:0])]
         for low in range(0, len(x), 20):
             a, b = (z.ravel() for z in np.meshgrid(x[low:low + 20], y, indexing="ij"))
-            keep = (part[a] != part[b]) & (~meets[b] | (doc[a] < doc[b]))
+            keep = (part[a] != part[b]) & (~meets[b] | (doc[a] < doc[b])) & ((before[a] != before[b]) | (before[a] == key[a]))
             keep &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
             longest = np.minimum(pos[a], pos[b]) + np.minimum(n[a] - pos[a], n[b] - pos[b])
             keep &= (100 + percent) * longest >= percent * (n[a] + n[b])
@@ -226,6 +231,38 @@ def _nearest_apart(placed: DataFrame, cells: DataFrame, percent: int, most: int,
     return dealt.mapInArrow(candidates, "key bigint, doc bigint, other bigint, more boolean")
 
 
+def _not_too_far(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets may be similar enough by their parities.
+
+    A bit tells whether an odd number of a set's n-grams falls on it. Shared
+    n-grams change both sides alike, so no more bits differ than n-grams do.
+    """
+
+    def parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [ngram_set(text.as_py(), size) for text in batch.column(1)]
+            bits = [np.packbits(np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 == 1).tobytes()
+                    for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(bits, pa.binary())],
+                                             ["doc_id", "n", "bits"])
+
+    @F.pandas_udf("bigint")
+    def differing(x: pd.Series, y: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(c), np.uint64).reshape(-1, PARITY_BITS // 64) for c in (x, y))
+        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+
+    found = checkpointed(_texts_of(pairs, docs).mapInArrow(parities, "doc_id bigint, n bigint, bits binary"))
+    both = pairs.join(found.toDF("a", "n", "x"), "a").join(found.toDF("b", "m", "y"), "b")
+    return checkpointed(both.where((100 + percent) * differing("x", "y") <= (100 - percent) * (F.col("n") + F.col("m")))
+                        .select("a", "b").distinct())
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in pairs (a, b), and of few others."""
+    wanted = checkpointed(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    return likely_in(docs, "doc_id", wanted).select("doc_id", F.col("text").cast("binary").alias("text"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough. Texts travel, as they compress and hashes do not."""
 
@@ -242,8 +279,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
         return pd.Series([check(a, b) for a, b in zip(x, y)], dtype=bool)
 
-    wanted = checkpointed(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    texts = likely_in(docs, "doc_id", wanted).select("doc_id", F.col("text").cast("binary").alias("text"))
+    pairs = _not_too_far(pairs, docs, size, percent)
+    texts = _texts_of(pairs, docs)
     return checkpointed(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
                         .where(similar("x", "y")).select("a", "b").distinct())
 
@@ -259,14 +296,20 @@ def link_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, doc_id: s
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     signed = checkpointed(_signed(docs, ngram, percent, _common(docs, ngram, common_ngrams)))
-    nodes = checkpointed(signed.where("n > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("cells").alias("cells")))
-
-    entries = nodes.select("doc", "n", F.posexplode("prefix").alias("pos", "key"))
+    filled = signed.where("n > 0 and doc_id is not null")
+    copied = filled.groupBy("set_id").count().where("count > 1").select("set_id")
+    marked = mark_likely(filled, "set_id", copied)  # only sets that may have copies are moved
+    nodes = checkpointed(marked.where("not likely").select("set_id", F.col("doc_id").alias("doc"), "n", "prefix", "cells").union(
+        marked.where("likely").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"),
+                                                     F.first("prefix").alias("prefix"), F.first("cells").alias("cells"))))
+
+    entries = nodes.select("doc", "n", "set_id", F.posexplode("prefix").alias("pos", "key"))
     # Near copies share most of their prefixes. Of n-grams with the same members, one leads to all their pairs.
     groups = entries.groupBy("key").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc")).alias("members"))
     shared = checkpointed(groups.where("count > 1").groupBy("members", "count").agg(F.min("key").alias("key")).select("key"))
-    entries = checkpointed(likely_in(entries, "key", shared).join(shared, "key").select("key", "doc", "n", "pos"))
+    before = F.lag("key").over(Window.partitionBy("set_id").orderBy("pos"))
+    entries = checkpointed(likely_in(entries, "key", shared).join(shared, "key")
+                           .select("key", F.coalesce(before, "key").alias("before"), "doc", "n", "pos"))
 
     # Sets of rows that share an id belong together.
     rows = signed.select("doc_id", "n", "set_id").join(nodes.select("set_id", "doc"), "set_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkcare.llm import decontamination
 from sparkcare.operators.components import connected_components
 from sparkcare.llm.embedding_forest import link_embeddings
-from sparkcare.llm.ngram_join import link_documents
+from sparkcare.llm.ngram_join import _not_too_far, link_documents
 
 
 def components_of(nodes, linked):
@@ -68,6 +68,19 @@ def test_join_with_repeated_and_missing_ids(spark):
     assert link_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_parities_rule_out_pairs_before_their_texts_are_moved(spark):
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(3000)]
+    texts = {0: words} | {i: [w if rng.random() > i / 200 else f"n{rng.randrange(10**6)}" for w in words] for i in range(1, 21)}
+    sets = {i: {tuple(t[k:k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
+    shared = {i: len(sets[0] & s) / len(sets[0] | s) for i, s in sets.items() if i}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    pairs = spark.createDataFrame([(0, i) for i in shared], "a bigint, b bigint")
+    left = {r.b for r in _not_too_far(pairs, docs, 5, 80).collect()}
+    assert {i for i in shared if shared[i] >= 0.8} <= left
+    assert not {i for i in shared if shared[i] < 0.7} & left
+
+
 def test_forest_finds_the_links(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
