@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: Bytes of partitions' sums that the driver adds up by itself; more are first summed in a shuffle.
+DRIVER_BYTES = 32_000_000
+
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of lists of ``width`` numbers, one row each."""
@@ -23,8 +26,9 @@ def lists(rows: np.ndarray) -> pa.Array:
 def total(table: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], like: np.ndarray) -> np.ndarray:
     """The sum of ``part`` over all batches of a table, in the shape and type of ``like``.
 
-    Every partition adds up its own batches, and partitions are summed in a
-    tree, so the driver gets few arrays however many partitions there are.
+    Every partition adds up its own batches. The driver sums the partitions
+    where that is little data, which saves a shuffle for each call. Otherwise
+    they are summed in a tree, so it gets few arrays however many there are.
     """
     kind, shape = like.dtype, like.shape
 
@@ -36,6 +40,7 @@ def total(table: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], like:
         yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["total"])
 
     parts = table.mapInArrow(add_up, "total binary").rdd.map(lambda row: np.frombuffer(row[0], kind))
-    if not parts.getNumPartitions():
+    count = parts.getNumPartitions()
+    if not count:
         return np.zeros(shape, kind)
-    return parts.treeReduce(np.add).reshape(shape)
+    return parts.treeReduce(np.add, depth=1 if count * like.nbytes <= DRIVER_BYTES else 2).reshape(shape)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sparkcare.llm.centroid_clustering import cluster_vectors
+from sparkcare.llm.vector_sums import total
 from sparkcare.llm.whitening import whiten
 
 COLUMNS = "vec_id bigint, embedding array<float>, cluster string, x int"
@@ -90,3 +91,14 @@ def test_only_varying_components_are_whitened(spark, vectors, rows, components):
 def test_deviations_beyond_64_bits_are_null(spark):
     white, _ = whiten(table(spark, [[2.0 ** 40], [0.0], [-2.0 ** 40]]))
     assert [r.deviation for r in white.orderBy("vec_id").collect()] == [None, 0, None]
+
+
+def test_small_sums_need_no_shuffle(spark):
+    """Each pass over the vectors is one stage, however many shuffle partitions the session has."""
+    context = spark.sparkContext
+    context.setJobGroup("sums", "sums over partitions")
+    found = total(spark.range(0, 100, 1, 12), lambda batch: np.array([sum(batch.column(0).to_pylist()), batch.num_rows]), np.zeros(2, np.int64))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("sums")]
+    assert found.tolist() == [4950, 100]
+    assert [len(job.stageIds) for job in jobs] == [1]
