@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkcare.session import work_dir
@@ -74,3 +76,15 @@ def test_stages_accept_an_empty_table(spark, tables):
     docs = documents(spark, "x").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_workers_get_long_texts_in_parts(spark):
+    """Made-up texts of 10,000 characters: 30 MB in all, in one task."""
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "'en' lang", "'web' source", "repeat('some words', 1000) text")
+
+    @F.arrow_udf("bigint")
+    def sizes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    corpus_pipeline.encode(spark, docs, "")
+    assert docs.select(sizes("text").alias("n")).agg(F.max("n")).first()[0] < 3_000_000
